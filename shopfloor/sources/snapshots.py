@@ -56,15 +56,20 @@ class SnapshotWriter:
         self.keep = max(1, keep)
         self._written: list[str] = []
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Write ``df`` as the version of ``batch_id``; returns its folder.
+
+        A version that is already complete (a replayed micro-batch) is kept
+        as it is."""
         name = _version_name(batch_id)
         target = f"{self.path}/{name}"
         if fs.exists(self.spark, f"{target}/_SUCCESS"):
-            return
+            return target
         df.write.format(self.fmt).mode("overwrite").save(target)
         self._written.append(name)
         while len(self._written) > self.keep:
             fs.delete_tree(self.spark, f"{self.path}/{self._written.pop(0)}")
+        return target
 
 
 def snapshot_stream(
@@ -80,18 +85,23 @@ def snapshot_stream(
     write one or more snapshot tables derived from its full result.
 
     ``outputs`` maps a table name to ``(path, projection)``; the projection
-    turns the aggregate's result into that table.
+    turns the aggregate's result into that table. With several outputs the
+    aggregate is first staged once per micro-batch (a version folder under the
+    checkpoint) and every table is projected from that committed copy, so the
+    stateful plan runs once per micro-batch and all tables of one batch agree.
     """
     spark = aggregated.sparkSession
-    writers = {name: (SnapshotWriter(spark, path, fmt, keep), proj) for name, (path, proj) in outputs.items()}
+    writers = [(SnapshotWriter(spark, path, fmt, keep), proj) for path, proj in outputs.values()]
+    stage = SnapshotWriter(spark, f"{checkpoint}/_staged", fmt, keep) if len(writers) > 1 else None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            for writer, proj in writers.values():
-                writer.write(proj(batch), batch_id)
-        finally:
-            batch.unpersist()
+        if stage is None:
+            writer, proj = writers[0]
+            writer.write(proj(batch), batch_id)
+            return
+        staged = spark.read.format(fmt).load(stage.write(batch, batch_id))
+        for writer, proj in writers:
+            writer.write(proj(staged), batch_id)
 
     writer = aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if query_name:
