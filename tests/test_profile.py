@@ -55,3 +55,27 @@ def test_preview_order(spark, odd):
     got = profile.preview(df, 20, ["kafka_partition", "kafka_offset", "ingestion_timestamp"]).collect()
     keys = [(r.kafka_partition, r.kafka_offset, r.ingestion_timestamp) for r in got]
     assert keys == sorted(keys) and len(keys) == 20
+
+
+def test_distributed_selection_matches_pandas_when_intervals_are_cut(spark):
+    # Force several narrowing rounds with a tiny group bound, on made-up values
+    # with heavy repeats, negatives and a single-value column.
+    import pandas as pd
+
+    rng = np.random.default_rng(5)
+    n = 20000
+    pdf = pd.DataFrame(
+        {
+            "a": rng.normal(size=n),
+            "b": rng.integers(0, 3, size=n).astype("float64"),
+            "c": np.where(rng.random(n) < 0.1, np.nan, rng.exponential(size=n)),
+            "d": np.full(n, 7.0),
+        }
+    )
+    df = spark.createDataFrame(pdf)
+    got = {r.column_name: r for r in profile.numeric_summary(df, max_group_rows=50).collect()}
+    for name in pdf.columns:
+        s = pdf[name].dropna()
+        for stat, q in [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]:
+            assert math.isclose(got[name][stat], s.quantile(q), rel_tol=1e-12, abs_tol=1e-12), (name, stat)
+        assert got[name]["count"] == len(s)
