@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.plans.layers import MESSAGES, RAW_EVENTS
 from shopfloor.schema import BRONZE, QUARANTINE, SILVER
-from shopfloor.session import configure, new_run_dir
+from shopfloor.session import configure_streaming, new_run_dir
 from shopfloor.sources.snapshots import read_snapshot
 from shopfloor.sources.tables import read_table, table_path
 from shopfloor.streaming.bronze import start_bronze_ingest
@@ -30,22 +30,31 @@ from shopfloor.streaming.gold import (
 from shopfloor.streaming.silver import clean_stream, start_validation
 
 
+# Files per micro-batch when a stream catches up on a large table, so each
+# batch stays a bounded amount of work (about 128 GB of 128 MB files).
+BATCH_FILES = 1000
+
+
 def _run(spark: SparkSession, name: str, run_dir: str | None) -> str:
-    configure(spark)
+    configure_streaming(spark)
     return run_dir or new_run_dir(spark, name)
 
 
 def land_topic(spark: SparkSession, topic: str, run: str, trigger: dict | None = None) -> str:
     """Land ``topic`` into ``<run>/bronze``; returns the bronze path."""
     bronze = f"{run}/bronze"
-    start_bronze_ingest(spark, topic, bronze, f"{run}/_checkpoints/bronze", trigger).awaitTermination()
+    start_bronze_ingest(
+        spark, topic, bronze, f"{run}/_checkpoints/bronze", trigger, max_files_per_trigger=BATCH_FILES
+    ).awaitTermination()
     return bronze
 
 
 def validate(spark: SparkSession, bronze: str, run: str, trigger: dict | None = None) -> tuple[str, str]:
     """Validate ``bronze`` into ``<run>/silver`` and ``<run>/quarantine``."""
     silver, quarantine = f"{run}/silver", f"{run}/quarantine"
-    start_validation(spark, bronze, silver, quarantine, f"{run}/_checkpoints", trigger).await_termination()
+    start_validation(
+        spark, bronze, silver, quarantine, f"{run}/_checkpoints", trigger, max_files_per_trigger=BATCH_FILES
+    ).await_termination()
     return silver, quarantine
 
 
@@ -78,7 +87,7 @@ def snapshot_job(spark: SparkSession, data_dir: str, table: str, run_dir: str |
     """Keep the snapshot ``table`` (and, with ``with_group``, the tables sharing
     its aggregate) current over the raw table as a stream; returns ``table``."""
     run = _run(spark, f"{table}_stream", run_dir)
-    clean = clean_stream(spark, table_path(data_dir, RAW_EVENTS))
+    clean = clean_stream(spark, table_path(data_dir, RAW_EVENTS), max_files_per_trigger=BATCH_FILES)
     group = CARDINALITIES if table in CARDINALITIES.tables else _group(table)
     wanted = None if with_group else {table}
     start_group(clean, group, f"{run}/gold", f"{run}/_checkpoints", wanted).awaitTermination()
@@ -88,7 +97,7 @@ def snapshot_job(spark: SparkSession, data_dir: str, table: str, run_dir: str |
 def log_job(spark: SparkSession, data_dir: str, table: str, run_dir: str | None = None) -> DataFrame:
     """Append the row-level gold log ``table`` over the raw table as a stream."""
     run = _run(spark, f"{table}_stream", run_dir)
-    clean = clean_stream(spark, table_path(data_dir, RAW_EVENTS))
+    clean = clean_stream(spark, table_path(data_dir, RAW_EVENTS), max_files_per_trigger=BATCH_FILES)
     refresh = start_gold(clean, f"{run}/gold", f"{run}/_checkpoints", {table})
     refresh.await_termination()
     return spark.read.parquet(f"{run}/gold/{table}")
@@ -135,7 +144,7 @@ def end_to_end_plant_kpis(spark: SparkSession, data_dir: str, run_dir: str | Non
     run = _run(spark, "end_to_end_plant_kpis", run_dir)
     bronze = land_topic(spark, table_path(data_dir, MESSAGES), run)
     silver, _ = validate(spark, bronze, run)
-    clean = clean_stream(spark, silver)
+    clean = clean_stream(spark, silver, max_files_per_trigger=BATCH_FILES)
     start_group(clean, _group("plant_performance"), f"{run}/gold", f"{run}/_checkpoints/gold", {"plant_performance"}).awaitTermination()
     return read_snapshot(spark, f"{run}/gold/plant_performance")
 
@@ -149,7 +158,7 @@ def gold_kpi_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = N
     """
     run = _run(spark, "gold_kpi_refresh", run_dir)
     silver, _ = validate(spark, table_path(data_dir, RAW_EVENTS), run)
-    clean = clean_stream(spark, silver)
+    clean = clean_stream(spark, silver, max_files_per_trigger=BATCH_FILES)
     start_gold(clean, f"{run}/gold", f"{run}/_checkpoints/gold").await_termination()
     parts = []
     for table in GOLD_TABLES:
