@@ -50,7 +50,7 @@ def training_rows(features: DataFrame) -> DataFrame:
     return model_inputs(complete_rows(labelled))
 
 
-def pipeline(max_iter: int = 40, max_depth: int = 5, seed: int = 17) -> Pipeline:
+def pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 17) -> Pipeline:
     indexer = StringIndexer(inputCol="product_type", outputCol="product_index", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["product_index"], outputCols=["product_vec"], handleInvalid="keep")
     assembler = VectorAssembler(
