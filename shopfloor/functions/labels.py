@@ -42,6 +42,21 @@ def quality_rules(t: QualityThresholds = QualityThresholds()) -> list[Rule]:
     return list(zip(QUALITY_LABELS, conditions, strict=True))
 
 
+KNOWN_FAILURE_TYPES = tuple(label for _, label in FAILURE_FLAGS) + (NO_FAILURE,)
+
+
+def optional_rules(
+    required: tuple[str, ...] = ("plant", "production_line", "shift", "product_type"),
+    known_failure_types: tuple[str, ...] = KNOWN_FAILURE_TYPES,
+) -> list[Rule]:
+    """Two stricter checks, off by default; append them to :func:`quality_rules`
+    to quarantine rows with a missing descriptive field or an unknown failure type."""
+    return [
+        ("Missing Values", lambda: F.greatest(*[F.col(c).isNull() for c in required])),
+        ("Unknown Failure Type", lambda: ~F.col("failure_type").isin(*known_failure_types)),
+    ]
+
+
 def quality_reason(rules: list[Rule] | None = None) -> Column:
     """Label of the first rule that holds, or null for a valid row."""
     rules = rules if rules is not None else quality_rules()

@@ -36,11 +36,14 @@ def model_inputs(df: DataFrame) -> DataFrame:
     return df.withColumns(cast).withColumns(derived_inputs())
 
 
-def complete_rows(df: DataFrame) -> DataFrame:
-    """Rows whose product class and measurements are all present and not NaN."""
+def complete_rows(df: DataFrame, allow_nan: bool = False) -> DataFrame:
+    """Rows whose product class and measurements are all present (and, unless
+    ``allow_nan``, not NaN)."""
     cond = F.col("product_type").isNotNull()
     for c in MEASUREMENTS:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+        cond = cond & F.col(c).isNotNull()
+        if not allow_nan:
+            cond = cond & ~F.isnan(F.col(c).cast("double"))
     return df.filter(cond)
 
 
@@ -54,7 +57,7 @@ def pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 17) -> Pipeline
     indexer = StringIndexer(inputCol="product_type", outputCol="product_index", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["product_index"], outputCols=["product_vec"], handleInvalid="keep")
     assembler = VectorAssembler(
-        inputCols=["product_vec", *MEASUREMENTS, *DERIVED], outputCol="features", handleInvalid="skip"
+        inputCols=["product_vec", *MEASUREMENTS, *DERIVED], outputCol="features", handleInvalid="keep"
     )
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed)
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
@@ -66,6 +69,7 @@ def train(features: DataFrame, **params) -> PipelineModel:
 
 
 def score(model: PipelineModel, events: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``failure_probability`` in [0, 1] for complete rows."""
-    scored = model.transform(model_inputs(complete_rows(events)))
+    """``keep`` columns plus ``failure_probability`` in [0, 1] for every row with
+    all inputs present; a NaN input is passed to the trees as is."""
+    scored = model.transform(model_inputs(complete_rows(events, allow_nan=True)))
     return scored.select(*keep, vector_to_array("probability")[1].alias("failure_probability"))

@@ -160,3 +160,13 @@ def test_failure_flags_all_combinations(spark):
     for bits, label in zip(combos, got):
         first = next((labels[i] for i, b in enumerate(bits) if b == 1), "NONE")
         assert label == first
+
+
+def test_optional_rules_are_off_by_default(spark):
+    from shopfloor.functions.labels import optional_rules, quality_rules
+
+    df = rows_df(spark, [{"plant": None}, {"failure_type": "Other"}, {"failure_type": None}, {}])
+    assert add_quality_reason(df).filter("quality_reason is not null").count() == 0
+    strict = quality_rules() + optional_rules()
+    got = [r.quality_reason for r in add_quality_reason(df, strict).orderBy("kafka_offset").collect()]
+    assert got == ["Missing Values", "Unknown Failure Type", None, None]
