@@ -69,10 +69,19 @@ def exact_order_statistics(
     value: str = "v",
     max_group_rows: int = 1_000_000,
     fanout: int = 512,
+    counts: dict[str, int] | None = None,
 ) -> dict[tuple[str, int], float]:
-    """The value at each wanted 0-based rank of each key's sorted non-null values."""
+    """The value at each wanted 0-based rank of each key's sorted non-null values.
+
+    With ``counts`` (values per key) known, keys small enough are ranked at
+    once without the first counting pass."""
     targets = [_Target(i, k, r) for i, (k, r) in enumerate((k, r) for k, ranks in wanted.items() for r in sorted(set(ranks)))]
     open_targets = list(targets)
+    if counts is not None:
+        small = [t for t in targets if counts.get(t.key, 0) <= max_group_rows]
+        if small:
+            _finish(_interval_rows(values, small, key, value), small)
+        open_targets = [t for t in targets if t.value is None]
     while open_targets:
         rows = _interval_rows(values, open_targets, key, value)
         stats = {
@@ -155,7 +164,7 @@ def exact_quantiles(
     """Quantiles with linear interpolation at position ``q * (count - 1)``."""
     positions = {k: [q * (n - 1) for q in probs] for k, n in counts.items() if n > 0}
     wanted = {k: [r for p in pos for r in (math.floor(p), min(math.floor(p) + 1, counts[k] - 1))] for k, pos in positions.items()}
-    stats = exact_order_statistics(values, wanted, key, value, max_group_rows, fanout) if wanted else {}
+    stats = exact_order_statistics(values, wanted, key, value, max_group_rows, fanout, counts) if wanted else {}
     out: dict[str, list[float | None]] = {}
     for k, n in counts.items():
         if n == 0:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopfloor.functions import mean2, percent2
 from shopfloor.operators import kpis
 from shopfloor.sources.snapshots import snapshot_stream
 from shopfloor.sources.tables import append_stream
@@ -61,6 +62,82 @@ def cardinality_view(state: DataFrame) -> DataFrame:
     )
 
 
+# Grouped tables folded into one aggregate by the full refresh: dimension name
+# and its (one or two) key columns.
+DIMENSIONS = {
+    "plant": ("plant",),
+    "line": ("plant", "production_line"),
+    "shift": ("shift",),
+    "product": ("product_type",),
+}
+_MEASURE_INPUTS = ("rpm", "torque", "tool_wear", "temperature_delta", "machine_failure")
+
+
+def dimension_kpis(clean: DataFrame) -> DataFrame:
+    """Plant, line, shift and product measures in one aggregate keyed by
+    (dimension, key1, key2). Each clean row is fanned out once per dimension
+    inside the scan, so a micro-batch is read once for the four tables."""
+    entries = []
+    for dim, keys in DIMENSIONS.items():
+        k1 = F.col(keys[0]).alias("key1")
+        k2 = (F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")).alias("key2")
+        entries.append(F.struct(F.lit(dim).alias("dimension"), k1, k2, *[F.col(c) for c in _MEASURE_INPUTS]))
+    running = F.count_if(F.col("machine_failure") == 0)
+    return (
+        clean.select(F.inline(F.array(*entries)))
+        .groupBy("dimension", "key1", "key2")
+        .agg(
+            kpis.rows().alias("production_count"),
+            kpis.failures().alias("failure_count"),
+            mean2("rpm").alias("avg_rpm"),
+            mean2("torque").alias("avg_torque"),
+            mean2("tool_wear").alias("avg_tool_wear"),
+            mean2("temperature_delta").alias("avg_temperature_delta"),
+            kpis.failure_rate().alias("failure_rate"),
+            running.alias("running_events"),
+            percent2(running, kpis.rows()).alias("availability"),
+        )
+    )
+
+
+def _dimension(dim: str, names: tuple[str, ...], build: Projection) -> Projection:
+    def project(state: DataFrame) -> DataFrame:
+        keyed = state.filter(F.col("dimension") == dim).withColumnsRenamed(
+            {"key1": names[0], **({"key2": names[1]} if len(names) > 1 else {})}
+        )
+        return build(keyed)
+
+    return project
+
+
+def _columns(*cols: str) -> Projection:
+    return lambda df: df.select(*cols)
+
+
+DIMENSION_GROUP = SnapshotGroup(
+    "dimensions",
+    dimension_kpis,
+    {
+        "plant_performance": _dimension("plant", DIMENSIONS["plant"], kpis.plant_performance_view),
+        "oee": _dimension("plant", DIMENSIONS["plant"], kpis.oee_view),
+        "production_line_performance": _dimension(
+            "line", DIMENSIONS["line"],
+            _columns("plant", "production_line", "production_count", "failure_count", "avg_rpm", "avg_torque",
+                     "avg_tool_wear", "failure_rate"),
+        ),
+        "shift_performance": _dimension(
+            "shift", DIMENSIONS["shift"],
+            _columns("shift", "production_count", "failure_count", "avg_rpm", "avg_torque", "avg_tool_wear",
+                     "failure_rate"),
+        ),
+        "product_quality": _dimension(
+            "product", DIMENSIONS["product"],
+            _columns("product_type", "production_count", "failure_count", "avg_temperature_delta",
+                     "avg_tool_wear", "failure_rate"),
+        ),
+    },
+)
+
 SNAPSHOT_GROUPS = (
     SnapshotGroup(
         "plants",
@@ -83,6 +160,9 @@ SNAPSHOT_GROUPS = (
     ),
 )
 CARDINALITIES = SnapshotGroup("cardinalities", cardinality_state, {"exact_cardinalities": cardinality_view})
+# Groups the full refresh runs: the four dimension tables share one aggregate.
+REFRESH_GROUPS = (DIMENSION_GROUP,) + tuple(g for g in SNAPSHOT_GROUPS if g.name in ("machines", "failures", "fleet"))
+
 LOG_TABLES: dict[str, Projection] = {
     "ml_feature_store": kpis.ml_feature_store,
     "maintenance_alerts": kpis.maintenance_alerts,
@@ -151,7 +231,7 @@ def start_gold(
 ) -> GoldRefresh:
     """Start the gold queries over a stream of clean rows (all tables by default)."""
     refresh = GoldRefresh()
-    for group in SNAPSHOT_GROUPS:
+    for group in REFRESH_GROUPS:
         q = start_group(clean, group, gold_root, checkpoint_root, tables, trigger, fmt, keep)
         if q is not None:
             refresh.queries[group.name] = q
