@@ -36,8 +36,11 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema:
     """The newest complete snapshot.
 
     Before the first snapshot is committed this is an empty table when
-    ``schema`` is given, and an error otherwise.
+    ``schema`` is given, and an error otherwise. A Delta table is read as is:
+    its transaction log already gives readers the last committed overwrite.
     """
+    if fmt == "delta":
+        return spark.read.format("delta").load(path)
     versions = complete_versions(spark, path)
     if not versions:
         if schema is None:
@@ -60,7 +63,18 @@ class SnapshotWriter:
         """Write ``df`` as the version of ``batch_id``; returns its folder.
 
         A version that is already complete (a replayed micro-batch) is kept
-        as it is."""
+        as it is. For Delta the table itself is overwritten atomically, and
+        the batch id is passed as Delta's idempotent-write version so a
+        replayed micro-batch commits nothing."""
+        if self.fmt == "delta":
+            (
+                df.write.format("delta")
+                .mode("overwrite")
+                .option("txnAppId", self.path)
+                .option("txnVersion", str(batch_id))
+                .save(self.path)
+            )
+            return self.path
         name = _version_name(batch_id)
         target = f"{self.path}/{name}"
         if fs.exists(self.spark, f"{target}/_SUCCESS"):
