@@ -26,13 +26,14 @@ def job(name):
 BATCH_NAMES = [n for n in names() if job(n) is not None]
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf01, t)}.parquet')")
-    yield con
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    yield folder, con
     con.close()
 
 
@@ -41,7 +42,8 @@ def test_every_reference_has_a_job():
 
 
 @pytest.mark.parametrize("name", BATCH_NAMES)
-def test_job_matches_reference(spark, sf01, duck, name):
-    actual = spark_rows(job(name)(spark, sf01))
+def test_job_matches_reference(spark, dataset, name):
+    folder, duck = dataset
+    actual = spark_rows(job(name)(spark, folder))
     expected = duck_rows(duck, reference_sql(name))
     assert_same_rows(actual, expected, ordered=(name == "preview_rows"))
