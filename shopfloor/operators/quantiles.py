@@ -1,22 +1,23 @@
 """Exact quantiles of large columns without holding a column in one task.
 
 Each wanted order statistic (a 0-based rank within one key's sorted values)
-is found by narrowing a value interval that must contain it:
-
-1. count the values of each key;
-2. for every rank still open, count the values inside its interval and take
-   their minimum and maximum; an interval holding one distinct value answers
-   the rank at once;
-3. an interval with more than ``max_group_rows`` values is cut at
-   ``fanout`` approximate quantiles (Greenwald-Khanna sketches, bounded
-   memory), the values are counted per piece (exact, one hash aggregate), and
-   the piece that holds the rank becomes the new interval;
-4. a small interval is finished with ``row_number`` over its values, a window
-   group of at most ``max_group_rows`` rows.
-
-Only counts, sketch cut points and the answers come back to the driver: a
-few numbers per wanted rank. Every pass over the values is a distributed scan
-with partial aggregation.
+is found by narrowing a value interval that must contain it. Ranks of the
+same key that share an interval are served together:
+
+1. every open interval counts its values and takes their minimum and
+   maximum; an interval holding one distinct value answers its ranks at once;
+2. an interval with more than ``max_group_rows`` values is cut at ``fanout``
+   approximate quantiles (Greenwald-Khanna sketches, bounded memory), the
+   values are counted per piece (exact, one hash aggregate), and each rank
+   moves to the piece that holds it;
+3. a small interval is finished with ``row_number`` over its values, a
+   window group of at most ``max_group_rows`` rows, picking all its ranks in
+   one sort.
+
+When the number of values per key is known up front, keys that are small
+enough go straight to step 3. Only counts, sketch cut points and the answers
+come back to the driver: a few numbers per wanted rank. Every pass over the
+values is a distributed scan with partial aggregation.
 """
 
 from __future__ import annotations
@@ -27,12 +28,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 
 @dataclass
 class _Target:
-    tid: int
     key: str
     rank: int
     lo: float | None = None
@@ -40,26 +40,35 @@ class _Target:
     below: int = 0
     value: float | None = None
 
+    def interval(self) -> tuple[str, float | None, float | None, int]:
+        return (self.key, self.lo, self.hi, self.below)
 
-def _interval_rows(values: DataFrame, targets: list[_Target], key: str, value: str) -> DataFrame:
-    """Values of each open target's interval (lo, hi], tagged with the target id.
 
-    The target table has one row per open rank, a handful per key, so it is
-    broadcast."""
-    spark = values.sparkSession
+def _intervals(targets: list[_Target]) -> dict[int, list[_Target]]:
+    """Open targets grouped by the interval they are searched in, numbered."""
+    groups: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        groups.setdefault(t.interval(), []).append(t)
+    return dict(enumerate(groups.values()))
+
+
+def _interval_rows(values: DataFrame, intervals: dict[int, list[_Target]], key: str, value: str) -> DataFrame:
+    """Values inside each interval (lo, hi], tagged with the interval id.
+
+    The interval table has a handful of rows per key, so it is broadcast."""
     schema = StructType(
         [
-            StructField("_tid", StringType()),
+            StructField("_iid", IntegerType()),
             StructField("_key", StringType()),
             StructField("_lo", DoubleType()),
             StructField("_hi", DoubleType()),
         ]
     )
-    rows = [(str(t.tid), t.key, t.lo, t.hi) for t in targets]
-    table = F.broadcast(spark.createDataFrame(rows, schema))
+    rows = [(iid, ts[0].key, ts[0].lo, ts[0].hi) for iid, ts in intervals.items()]
+    table = F.broadcast(values.sparkSession.createDataFrame(rows, schema))
     v = F.col(value)
     inside = (F.col("_lo").isNull() | (v > F.col("_lo"))) & (F.col("_hi").isNull() | (v <= F.col("_hi")))
-    return values.join(table, F.col(key) == F.col("_key")).filter(inside).select("_tid", v.alias("_v"))
+    return values.join(table, F.col(key) == F.col("_key")).filter(inside).select("_iid", v.alias("_v"))
 
 
 def exact_order_statistics(
@@ -74,82 +83,94 @@ def exact_order_statistics(
     """The value at each wanted 0-based rank of each key's sorted non-null values.
 
     With ``counts`` (values per key) known, keys small enough are ranked at
-    once without the first counting pass."""
-    targets = [_Target(i, k, r) for i, (k, r) in enumerate((k, r) for k, ranks in wanted.items() for r in sorted(set(ranks)))]
-    open_targets = list(targets)
+    once without a counting pass."""
+    targets = [_Target(k, r) for k, ranks in wanted.items() for r in sorted(set(ranks))]
     if counts is not None:
         small = [t for t in targets if counts.get(t.key, 0) <= max_group_rows]
         if small:
-            _finish(_interval_rows(values, small, key, value), small)
+            groups = _intervals(small)
+            _finish(_interval_rows(values, groups, key, value), groups)
+    while True:
         open_targets = [t for t in targets if t.value is None]
-    while open_targets:
-        rows = _interval_rows(values, open_targets, key, value)
+        if not open_targets:
+            break
+        groups = _intervals(open_targets)
+        rows = _interval_rows(values, groups, key, value)
         stats = {
-            int(r["_tid"]): r
-            for r in rows.groupBy("_tid").agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).collect()
+            r["_iid"]: r
+            for r in rows.groupBy("_iid")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+            .collect()
         }
-        small, large = [], []
-        for t in open_targets:
-            s = stats[t.tid]
+        small, large = {}, {}
+        for iid, ts in groups.items():
+            s = stats[iid]
             if s["lo"] == s["hi"]:
-                t.value = s["lo"]
+                for t in ts:
+                    t.value = s["lo"]
             elif s["n"] <= max_group_rows:
-                small.append(t)
+                small[iid] = ts
             else:
-                large.append(t)
+                large[iid] = ts
         if small:
             _finish(rows, small)
         if large:
             _narrow(rows, large, fanout)
-        open_targets = [t for t in targets if t.value is None]
     return {(t.key, t.rank): t.value for t in targets}
 
 
-def _finish(rows: DataFrame, targets: list[_Target]) -> None:
-    """Pick each rank from its (bounded) interval with a window."""
-    local = {str(t.tid): t.rank - t.below + 1 for t in targets}
-    pick = F.create_map(*[x for tid, pos in local.items() for x in (F.lit(tid), F.lit(pos))])
-    order = Window.partitionBy("_tid").orderBy("_v")
+def _finish(rows: DataFrame, groups: dict[int, list[_Target]]) -> None:
+    """Rank each (bounded) interval once and pick all of its wanted positions."""
+    positions = {iid: sorted({t.rank - t.below + 1 for t in ts}) for iid, ts in groups.items()}
+    wanted = F.create_map(
+        *[x for iid, pos in positions.items() for x in (F.lit(iid), F.array(*[F.lit(p) for p in pos]))]
+    )
+    order = Window.partitionBy("_iid").orderBy("_v")
     found = (
-        rows.filter(F.col("_tid").isin(list(local)))
+        rows.filter(F.col("_iid").isin(list(positions)))
         .withColumn("_pos", F.row_number().over(order))
-        .filter(F.col("_pos") == pick[F.col("_tid")])
-        .select("_tid", "_v")
+        .filter(F.array_contains(wanted[F.col("_iid")], F.col("_pos")))
+        .select("_iid", "_pos", "_v")
         .collect()
     )
-    answers = {int(r["_tid"]): r["_v"] for r in found}
-    for t in targets:
-        t.value = answers[t.tid]
+    answers = {(r["_iid"], r["_pos"]): r["_v"] for r in found}
+    for iid, ts in groups.items():
+        for t in ts:
+            t.value = answers[(iid, t.rank - t.below + 1)]
 
 
-def _narrow(rows: DataFrame, targets: list[_Target], fanout: int) -> None:
-    """Cut each large interval at approximate quantiles and keep the piece holding the rank."""
-    ids = [str(t.tid) for t in targets]
+def _narrow(rows: DataFrame, groups: dict[int, list[_Target]], fanout: int) -> None:
+    """Cut each large interval at approximate quantiles; each rank moves to the piece holding it."""
+    ids = list(groups)
     probs = [i / fanout for i in range(1, fanout)]
-    subset = rows.filter(F.col("_tid").isin(ids))
+    subset = rows.filter(F.col("_iid").isin(ids))
     cuts = {
-        int(r["_tid"]): sorted(set(r["cuts"]))
-        for r in subset.groupBy("_tid").agg(F.percentile_approx("_v", probs, 10 * fanout).alias("cuts")).collect()
+        r["_iid"]: sorted(set(r["cuts"]))
+        for r in subset.groupBy("_iid").agg(F.percentile_approx("_v", probs, 10 * fanout).alias("cuts")).collect()
     }
-    spark = rows.sparkSession
     cut_table = F.broadcast(
-        spark.createDataFrame([(str(t.tid), [float(c) for c in cuts[t.tid]]) for t in targets], "_tid string, _cuts array<double>")
+        rows.sparkSession.createDataFrame(
+            [(iid, [float(c) for c in cuts[iid]]) for iid in ids], "_iid int, _cuts array<double>"
+        )
     )
     piece = F.aggregate("_cuts", F.lit(0), lambda acc, c: acc + F.when(F.col("_v") > c, 1).otherwise(0))
     counts: dict[int, dict[int, int]] = {}
-    for r in subset.join(cut_table, "_tid").groupBy("_tid", piece.alias("_piece")).agg(F.count(F.lit(1)).alias("n")).collect():
-        counts.setdefault(int(r["_tid"]), {})[r["_piece"]] = r["n"]
-    for t in targets:
-        c = cuts[t.tid]
-        seen = t.below
-        for p in range(len(c) + 1):
-            n = counts[t.tid].get(p, 0)
-            if seen + n > t.rank:
-                t.lo = c[p - 1] if p > 0 else t.lo
-                t.hi = c[p] if p < len(c) else t.hi
-                t.below = seen
-                break
-            seen += n
+    for r in (
+        subset.join(cut_table, "_iid").groupBy("_iid", piece.alias("_piece")).agg(F.count(F.lit(1)).alias("n")).collect()
+    ):
+        counts.setdefault(r["_iid"], {})[r["_piece"]] = r["n"]
+    for iid, ts in groups.items():
+        c = cuts[iid]
+        for t in ts:
+            seen = t.below
+            for p in range(len(c) + 1):
+                n = counts[iid].get(p, 0)
+                if seen + n > t.rank:
+                    t.lo = c[p - 1] if p > 0 else t.lo
+                    t.hi = c[p] if p < len(c) else t.hi
+                    t.below = seen
+                    break
+                seen += n
 
 
 def exact_quantiles(
@@ -163,7 +184,10 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Quantiles with linear interpolation at position ``q * (count - 1)``."""
     positions = {k: [q * (n - 1) for q in probs] for k, n in counts.items() if n > 0}
-    wanted = {k: [r for p in pos for r in (math.floor(p), min(math.floor(p) + 1, counts[k] - 1))] for k, pos in positions.items()}
+    wanted = {
+        k: [r for p in pos for r in (math.floor(p), min(math.floor(p) + 1, counts[k] - 1))]
+        for k, pos in positions.items()
+    }
     stats = exact_order_statistics(values, wanted, key, value, max_group_rows, fanout, counts) if wanted else {}
     out: dict[str, list[float | None]] = {}
     for k, n in counts.items():
