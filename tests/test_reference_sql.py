@@ -7,11 +7,11 @@ import os
 import duckdb
 import pytest
 
-from shopfloor.plans import gold, ingest, profiling, publish, quality
+from shopfloor.plans import exports, gold, ingest, profiling, publish, quality
 from shopfloor.plans.reference_sql import names, reference_sql
 from tests.frames import assert_same_rows, duck_rows, spark_rows
 
-BATCH_MODULES = (gold, ingest, quality, profiling, publish)
+BATCH_MODULES = (gold, ingest, quality, profiling, publish, exports)
 TABLES = ("machine_events", "telemetry_messages", "sensor_readings")
 
 
