@@ -49,3 +49,22 @@ def test_sensor_csv_by_header(spark, odd, scratch):
     back = read_sensor_csv(spark, path)
     assert back.columns == list(headers)
     assert sensor.exceptAll(back).count() == 0 and back.exceptAll(sensor).count() == 0
+
+
+def test_random_text_round_trip(spark, tmp_path_factory):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Made-up text: any Unicode, including quotes, separators and line breaks.
+    texts = st.lists(st.one_of(st.none(), st.text(max_size=12)), min_size=1, max_size=40)
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(texts)
+    def check(values):
+        folder = str(tmp_path_factory.mktemp("csv"))
+        df = spark.createDataFrame(list(enumerate(values)), "i int, s string")
+        export_csv(df, folder)
+        back = dict(load_csv(spark, folder, df.schema).collect())
+        assert back == dict(enumerate(values))
+
+    check()

@@ -98,3 +98,31 @@ def test_sensor_mapping_and_flags(spark, odd):
     assert bad.count() == 0
     events = sensor_events(sensor, {"plant": "Plant-1"}).collect()
     assert all(e.plant == "Plant-1" and len(e.event_time) == 26 for e in events)
+
+
+def test_random_events_survive_json_round_trip(spark):
+    import datetime as dt
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from shopfloor.schema import BRONZE
+
+    text = st.one_of(st.none(), st.text(max_size=10))
+    number = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True))
+    integer = st.one_of(st.none(), st.integers(min_value=-(2**31), max_value=2**31 - 1))
+    # Made-up events: arbitrary text and numbers in every field.
+    event = st.tuples(*(text for _ in range(9)), number, number, integer, number, integer, integer, text)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(event, min_size=1, max_size=30))
+    def check(events):
+        lineage = (dt.datetime(2026, 3, 2), 0, 0, dt.datetime(2026, 3, 2), "MES")
+        rows = [lineage[:2] + (i,) + lineage[3:] + e for i, e in enumerate(events)]
+        raw = spark.createDataFrame(rows, BRONZE)
+        encoded = encode_events(raw)
+        parsed = parse_events(encoded.select("kafka_offset", F.col("value").alias("json_text")))
+        original = raw.select("kafka_offset", *EVENT_COLUMNS)
+        assert parsed.exceptAll(original).count() == 0 and original.exceptAll(parsed).count() == 0
+
+    check()
