@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shopfloor.functions import mean2, percent2
 from shopfloor.settings import FAILED, HEALTHY, PIPELINE_NAME, StatusThresholds
 
+# Relative standard deviation of the HyperLogLog++ sketches behind approximate
+# distinct counts (2^11 registers): well inside a 10% error bound.
 DEFAULT_RSD = 0.02
 
 FEATURE_COLUMNS = [

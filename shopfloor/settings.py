@@ -1,8 +1,8 @@
-"""Thresholds, labels and storage settings, defaulting to the production values."""
+"""Thresholds and labels of the quality rules, statuses and failure types."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -53,22 +53,3 @@ NO_FAILURE = "NONE"
 
 SOURCE_SYSTEM = "MES"
 PIPELINE_NAME = "Manufacturing Gold"
-
-
-@dataclass(frozen=True)
-class Settings:
-    """Runtime settings shared by jobs.
-
-    ``approx_rsd`` is the relative standard deviation of the HyperLogLog
-    sketches behind approximate distinct counts; ``snapshot_versions`` is how
-    many snapshot versions a streaming snapshot table keeps.
-    """
-
-    quality: QualityThresholds = field(default_factory=QualityThresholds)
-    status: StatusThresholds = field(default_factory=StatusThresholds)
-    approx_rsd: float = 0.02
-    table_format: str = "parquet"
-    snapshot_versions: int = 3
-
-
-DEFAULT = Settings()
