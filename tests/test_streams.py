@@ -118,3 +118,29 @@ def test_snapshot_versions(spark, scratch):
     writer.write(spark.createDataFrame([("a", 99)], schema), 3)
     assert read_snapshot(spark, path).first().n == 3
     assert len(complete_versions(spark, path)) == 2
+
+
+def test_continuous_trigger_picks_up_new_files(spark, odd, scratch):
+    raw = spark.read.parquet(os.path.join(odd, "machine_events.parquet")).select(*BRONZE.fieldNames())
+    raw_path = f"{scratch}/raw"
+    raw.filter(F.col("kafka_partition") < 4).write.parquet(raw_path)
+    clean = clean_stream(spark, raw_path)
+    refresh = start_gold(
+        clean, f"{scratch}/gold", f"{scratch}/ck", {"plant_performance", "maintenance_alerts"},
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        for q in refresh.queries.values():
+            q.processAllAvailable()
+        raw.filter(F.col("kafka_partition") >= 4).write.mode("append").parquet(raw_path)
+        for q in refresh.queries.values():
+            q.processAllAvailable()
+    finally:
+        refresh.stop()
+    assert all(not q.isActive for q in refresh.queries.values())
+    whole = silver(raw)
+    assert_same_rows(
+        spark_rows(read_snapshot(spark, f"{scratch}/gold/plant_performance")),
+        spark_rows(kpis.plant_performance(whole)),
+    )
+    assert spark.read.parquet(f"{scratch}/gold/maintenance_alerts").count() == kpis.maintenance_alerts(whole).count()
