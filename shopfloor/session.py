@@ -16,19 +16,23 @@ def configure(spark: SparkSession) -> SparkSession:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def configure_streaming(spark: SparkSession) -> SparkSession:
     """UTC, plus the RocksDB state store unless the session already chose a provider.
 
     Gold state holds one row per machine and plant; RocksDB keeps it on local
-    disk with incremental checkpoints instead of on the executor heap. The
-    provider is recorded in each checkpoint, so set it before a query's first
-    start and keep it.
+    disk instead of on the executor heap, and with changelog checkpointing
+    each micro-batch uploads only the rows it changed. The provider is
+    recorded in each checkpoint, so set it before a query's first start and
+    keep it.
     """
     configure(spark)
     if spark.conf.get(PROVIDER_KEY, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
         spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_KEY, None) in (None, "false"):
+            spark.conf.set(CHANGELOG_KEY, "true")
     return spark
 
 
