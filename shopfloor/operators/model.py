@@ -53,13 +53,17 @@ def training_rows(features: DataFrame) -> DataFrame:
     return model_inputs(complete_rows(labelled))
 
 
-def pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 17) -> Pipeline:
+def pipeline(max_iter: int = 10, max_depth: int = 5, step_size: float = 0.3, seed: int = 17) -> Pipeline:
+    """Ten boosting rounds of depth-5 trees: each round is a few passes over the
+    training rows, so the round count sets the training cost."""
     indexer = StringIndexer(inputCol="product_type", outputCol="product_index", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["product_index"], outputCols=["product_vec"], handleInvalid="keep")
     assembler = VectorAssembler(
         inputCols=["product_vec", *MEASUREMENTS, *DERIVED], outputCol="features", handleInvalid="keep"
     )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+    gbt = GBTClassifier(
+        labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed
+    )
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
 
