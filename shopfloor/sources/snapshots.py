@@ -11,6 +11,7 @@ newest ``keep``; it never touches folders it did not create.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -103,6 +104,7 @@ def snapshot_stream(
     aggregate is first staged once per micro-batch (a version folder under the
     checkpoint) and every table is projected from that committed copy, so the
     stateful plan runs once per micro-batch and all tables of one batch agree.
+    The projections are written as concurrent Spark jobs.
     """
     spark = aggregated.sparkSession
     writers = [(SnapshotWriter(spark, path, fmt, keep), proj) for path, proj in outputs.values()]
@@ -114,8 +116,10 @@ def snapshot_stream(
             writer.write(proj(batch), batch_id)
             return
         staged = spark.read.format(fmt).load(stage.write(batch, batch_id))
-        for writer, proj in writers:
-            writer.write(proj(staged), batch_id)
+        with ThreadPoolExecutor(max_workers=len(writers)) as pool:
+            done = [pool.submit(writer.write, proj(staged), batch_id) for writer, proj in writers]
+            for future in done:
+                future.result()
 
     writer = aggregated.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     if query_name:
