@@ -30,3 +30,12 @@ def split(bronze: DataFrame, rules: list[Rule] | None = None) -> tuple[DataFrame
     """(valid, quarantined): every input row lands in exactly one of the two."""
     rules = rules if rules is not None else quality_rules()
     return valid_rows(bronze, rules), quarantined_rows(bronze, rules)
+
+
+def rejected_counts(labelled: DataFrame) -> DataFrame:
+    """Rows per first broken rule among labelled rows that break one."""
+    return (
+        labelled.filter(F.col("quality_reason").isNotNull())
+        .groupBy("quality_reason")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )

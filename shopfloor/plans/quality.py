@@ -5,18 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators.quality import add_quality_reason
+from shopfloor.operators.quality import add_quality_reason, rejected_counts
 from shopfloor.plans.layers import raw_events
 
 
 def quality_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows per first broken rule."""
-    labelled = add_quality_reason(raw_events(spark, data_dir))
-    return (
-        labelled.filter(F.col("quality_reason").isNotNull())
-        .groupBy("quality_reason")
-        .agg(F.count(F.lit(1)).alias("rejected_rows"))
-    )
+    return rejected_counts(add_quality_reason(raw_events(spark, data_dir)))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,15 +19,17 @@ from shopfloor.session import configure_streaming, new_run_dir
 from shopfloor.sources.snapshots import read_snapshot
 from shopfloor.sources.tables import read_table, table_path
 from shopfloor.streaming.bronze import start_bronze_ingest
+from shopfloor.operators.quality import add_quality_reason
 from shopfloor.streaming.gold import (
     CARDINALITIES,
+    QUALITY_MONITOR,
     GOLD_TABLES,
     LOG_TABLES,
     SNAPSHOT_GROUPS,
     start_gold,
     start_group,
 )
-from shopfloor.streaming.silver import clean_stream, start_validation
+from shopfloor.streaming.silver import clean_stream, raw_stream, start_validation
 
 
 # Files per micro-batch when a stream catches up on a large table, so each
@@ -138,6 +140,15 @@ def feature_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_job(spark, data_dir, "ml_feature_store")
 
 
+def quality_reason_counts_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Live data-quality monitor: quarantined rows per first broken rule, kept
+    current as raw events stream in (one state row per rule)."""
+    run = _run(spark, "quality_reason_counts_stream", run_dir)
+    labelled = add_quality_reason(raw_stream(spark, table_path(data_dir, RAW_EVENTS), max_files_per_trigger=BATCH_FILES))
+    start_group(labelled, QUALITY_MONITOR, f"{run}/gold", f"{run}/_checkpoints").awaitTermination()
+    return read_snapshot(spark, f"{run}/gold/quality_reason_counts")
+
+
 def end_to_end_plant_kpis(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Topic messages through landing, validation and enrichment to the plant
     KPI snapshot, writing bronze, silver and quarantine on the way."""

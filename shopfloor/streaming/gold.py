@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopfloor.functions import mean2, percent2
 from shopfloor.operators import kpis
+from shopfloor.operators.quality import rejected_counts
 from shopfloor.sources.snapshots import snapshot_stream
 from shopfloor.sources.tables import append_stream
 
@@ -159,6 +160,7 @@ SNAPSHOT_GROUPS = (
         {"executive_dashboard": kpis.executive_view, "processing_metrics": kpis.processing_view},
     ),
 )
+QUALITY_MONITOR = SnapshotGroup("quality", rejected_counts, {"quality_reason_counts": _same})
 CARDINALITIES = SnapshotGroup("cardinalities", cardinality_state, {"exact_cardinalities": cardinality_view})
 # Groups the full refresh runs: the four dimension tables share one aggregate.
 REFRESH_GROUPS = (DIMENSION_GROUP,) + tuple(g for g in SNAPSHOT_GROUPS if g.name in ("machines", "failures", "fleet"))

@@ -144,3 +144,16 @@ def test_continuous_trigger_picks_up_new_files(spark, odd, scratch):
         spark_rows(kpis.plant_performance(whole)),
     )
     assert spark.read.parquet(f"{scratch}/gold/maintenance_alerts").count() == kpis.maintenance_alerts(whole).count()
+
+
+def test_quality_monitor_stream_equals_batch(spark, odd, scratch):
+    from shopfloor.operators.quality import add_quality_reason, rejected_counts
+    from shopfloor.streaming.gold import QUALITY_MONITOR
+    from shopfloor.streaming.silver import raw_stream
+
+    raw_path = f"{scratch}/raw"
+    raw = raw_in_parts(spark, odd, raw_path)
+    labelled = add_quality_reason(raw_stream(spark, raw_path, max_files_per_trigger=1))
+    start_group(labelled, QUALITY_MONITOR, f"{scratch}/gold", f"{scratch}/ck").awaitTermination()
+    got = read_snapshot(spark, f"{scratch}/gold/quality_reason_counts")
+    assert same(got, rejected_counts(add_quality_reason(raw)))
