@@ -6,6 +6,10 @@ whose ``_SUCCESS`` marker exists. A reader therefore never sees a partly
 written or mixed snapshot. A replayed micro-batch whose version is already
 complete is skipped. The writer removes versions it wrote itself beyond the
 newest ``keep``; it never touches folders it did not create.
+
+Versions are numbered by micro-batch id, so a snapshot table belongs to one
+query checkpoint: a new checkpoint starts again at batch 0 and needs a new
+table path.
 """
 
 from __future__ import annotations
