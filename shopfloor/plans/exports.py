@@ -13,6 +13,7 @@ from shopfloor.plans.layers import clean_events
 from shopfloor.schema import SILVER
 from shopfloor.session import configure, new_run_dir
 from shopfloor.sources.csv import export_csv, load_csv
+from shopfloor.sources.snapshots import read_snapshot
 
 # The gold tables the dashboard reads, in export order.
 EXPORTED: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -39,6 +40,19 @@ def export_gold(spark: SparkSession, clean: DataFrame, folder: str, tables: list
     return out
 
 
+def export_snapshots(spark: SparkSession, gold_root: str, folder: str, tables: list[str] | None = None) -> dict[str, str]:
+    """Export the stored gold snapshots under ``gold_root`` (as the gold
+    streams keep them) to ``<folder>/<table>``, replacing earlier exports.
+    Each table is read from its newest complete snapshot, so an export never
+    mixes two micro-batches of one table."""
+    out = {}
+    for table in tables or list(EXPORTED):
+        path = f"{folder.rstrip('/')}/{table}"
+        export_csv(read_snapshot(spark, f"{gold_root.rstrip('/')}/{table}"), path)
+        out[table] = path
+    return out
+
+
 def load_gold(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read an exported gold table back with its declared schema."""
     return load_csv(spark, f"{folder.rstrip('/')}/{table}", gold_schema(spark, table))

@@ -68,3 +68,20 @@ def test_random_text_round_trip(spark, tmp_path_factory):
         assert back == dict(enumerate(values))
 
     check()
+
+
+def test_export_of_stream_snapshots(spark, odd, scratch):
+    from shopfloor.operators import kpis
+    from shopfloor.operators.enrich import silver
+    from shopfloor.plans.exports import EXPORTED, export_snapshots, load_gold
+    from shopfloor.streaming.gold import start_gold
+    from shopfloor.streaming.silver import clean_stream
+
+    raw = os.path.join(odd, "machine_events.parquet")
+    start_gold(clean_stream(spark, raw), f"{scratch}/gold", f"{scratch}/ck", set(EXPORTED)).await_termination()
+    paths = export_snapshots(spark, f"{scratch}/gold", f"{scratch}/export")
+    assert set(paths) == set(EXPORTED)
+    back = load_gold(spark, f"{scratch}/export", "machine_health")
+    expected = kpis.machine_health(silver(spark.read.parquet(raw)))
+    assert back.count() == expected.count()
+    assert load_gold(spark, f"{scratch}/export", "executive_dashboard").count() == 1
