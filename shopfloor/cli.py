@@ -3,6 +3,7 @@
     python -m shopfloor land     --topic PATH --bronze PATH --checkpoint PATH [--every "30 seconds"]
     python -m shopfloor validate --bronze PATH --silver PATH --quarantine PATH --checkpoint PATH
     python -m shopfloor gold     --silver PATH --gold PATH --checkpoint PATH [--tables a,b]
+    python -m shopfloor export   --gold PATH --out PATH [--tables a,b]
     python -m shopfloor run      gold.plant_performance --data-dir PATH [--out PATH] [--show N]
 
 ``--kafka-servers`` with ``--kafka-topic`` (and optionally ``--kafka-user`` /
@@ -54,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     gold.add_argument("--tables", help="comma-separated gold tables (all by default)")
     gold.add_argument("--every")
 
+    export = sub.add_parser("export", help="export the stored gold snapshots to headed CSV folders")
+    export.add_argument("--gold", required=True)
+    export.add_argument("--out", required=True)
+    export.add_argument("--tables", help="comma-separated gold tables (the dashboard's five by default)")
+
     run = sub.add_parser("run", help="run one job, e.g. gold.plant_performance or streams.bronze_ingest")
     run.add_argument("job")
     run.add_argument("--data-dir", required=True)
@@ -73,6 +79,12 @@ def job_function(name: str):
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"shopfloor-{args.command}").getOrCreate()
+    if args.command == "export":
+        from shopfloor.plans.exports import export_snapshots
+
+        configure(spark)
+        export_snapshots(spark, args.gold, args.out, args.tables.split(",") if args.tables else None)
+        return 0
     if args.command == "run":
         configure(spark)
         result = job_function(args.job)(spark, args.data_dir)

@@ -20,3 +20,5 @@ def test_streams_from_the_command_line(spark, odd, scratch):
     assert main(["gold", "--silver", f"{scratch}/silver", "--gold", f"{scratch}/gold",
                  "--checkpoint", f"{scratch}/ck2", "--tables", "plant_performance"], spark) == 0
     assert read_snapshot(spark, f"{scratch}/gold/plant_performance").count() > 0
+    assert main(["export", "--gold", f"{scratch}/gold", "--out", f"{scratch}/csv", "--tables", "plant_performance"], spark) == 0
+    assert spark.read.option("header", "true").csv(f"{scratch}/csv/plant_performance").count() > 0
