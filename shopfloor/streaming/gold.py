@@ -63,29 +63,46 @@ def cardinality_view(state: DataFrame) -> DataFrame:
     )
 
 
-# Grouped tables folded into one aggregate by the full refresh: dimension name
-# and its (one or two) key columns.
+# Tables folded into one aggregate by the full refresh: dimension name and its
+# key columns. The fleet has no key; failures group failed rows by their type.
 DIMENSIONS = {
     "plant": ("plant",),
     "line": ("plant", "production_line"),
     "shift": ("shift",),
     "product": ("product_type",),
+    "fleet": (),
+    "failure": ("failure_type",),
 }
 _MEASURE_INPUTS = ("rpm", "torque", "tool_wear", "temperature_delta", "machine_failure")
+# Columns whose distinct values are estimated, fed only on the entries that report them.
+_SKETCHED = {"fleet": ("machine_id", "plant", "production_line"), "failure": ("machine_id",)}
+_SKETCH_SLOTS = ("sketch_machine", "sketch_plant", "sketch_line")
 
 
 def dimension_kpis(clean: DataFrame) -> DataFrame:
-    """Plant, line, shift and product measures in one aggregate keyed by
-    (dimension, key1, key2). Each clean row is fanned out once per dimension
-    inside the scan, so a micro-batch is read once for the four tables."""
+    """Plant, line, shift, product, fleet and failure-type measures in one
+    aggregate keyed by (dimension, key1, key2).
+
+    Each clean row is fanned out once per dimension inside the scan (and into
+    the failure dimension only when it is a failure), so a micro-batch is read
+    once for eight gold tables. Distinct-count sketches get input only on the
+    fleet and failure entries; elsewhere their input is null and costs nothing.
+    """
     entries = []
     for dim, keys in DIMENSIONS.items():
-        k1 = F.col(keys[0]).alias("key1")
+        k1 = (F.col(keys[0]) if keys else F.lit(None).cast("string")).alias("key1")
         k2 = (F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")).alias("key2")
-        entries.append(F.struct(F.lit(dim).alias("dimension"), k1, k2, *[F.col(c) for c in _MEASURE_INPUTS]))
+        sketched = _SKETCHED.get(dim, ())
+        slots = [
+            (F.col(sketched[i]) if i < len(sketched) else F.lit(None).cast("string")).alias(slot)
+            for i, slot in enumerate(_SKETCH_SLOTS)
+        ]
+        entry = F.struct(F.lit(dim).alias("dimension"), k1, k2, *[F.col(c) for c in _MEASURE_INPUTS], *slots)
+        entries.append(F.when(F.col("machine_failure") == 1, entry) if dim == "failure" else entry)
     running = F.count_if(F.col("machine_failure") == 0)
+    fanned = F.filter(F.array(*entries), lambda e: e.isNotNull())
     return (
-        clean.select(F.inline(F.array(*entries)))
+        clean.select(F.inline(fanned))
         .groupBy("dimension", "key1", "key2")
         .agg(
             kpis.rows().alias("production_count"),
@@ -97,16 +114,17 @@ def dimension_kpis(clean: DataFrame) -> DataFrame:
             kpis.failure_rate().alias("failure_rate"),
             running.alias("running_events"),
             percent2(running, kpis.rows()).alias("availability"),
+            *[kpis.approx_distinct(slot).alias(slot) for slot in _SKETCH_SLOTS],
         )
     )
 
 
-def _dimension(dim: str, names: tuple[str, ...], build: Projection) -> Projection:
+def _dimension(dim: str, build: Projection) -> Projection:
+    names = DIMENSIONS[dim]
+
     def project(state: DataFrame) -> DataFrame:
-        keyed = state.filter(F.col("dimension") == dim).withColumnsRenamed(
-            {"key1": names[0], **({"key2": names[1]} if len(names) > 1 else {})}
-        )
-        return build(keyed)
+        renames = {"key1": names[0], **({"key2": names[1]} if len(names) > 1 else {})} if names else {}
+        return build(state.filter(F.col("dimension") == dim).withColumnsRenamed(renames))
 
     return project
 
@@ -115,27 +133,58 @@ def _columns(*cols: str) -> Projection:
     return lambda df: df.select(*cols)
 
 
+def _fleet_row(fleet: DataFrame) -> DataFrame:
+    """The fleet entry as one row in fleet_kpis's layout, also when the
+    aggregate has no fleet entry yet (counts 0, the rest null). There is at
+    most one fleet entry, so ``max`` just reads it."""
+    one = F.max
+    return fleet.agg(
+        F.coalesce(one("production_count"), F.lit(0)).cast("bigint").alias("total_production"),
+        F.coalesce(one("sketch_machine"), F.lit(0)).cast("bigint").alias("total_machines"),
+        F.coalesce(one("sketch_plant"), F.lit(0)).cast("bigint").alias("plants"),
+        F.coalesce(one("sketch_line"), F.lit(0)).cast("bigint").alias("production_lines"),
+        one("failure_count").alias("total_failures"),
+        one("avg_rpm").alias("avg_rpm"),
+        one("avg_torque").alias("avg_torque"),
+        one("avg_tool_wear").alias("avg_tool_wear"),
+        one("avg_temperature_delta").alias("avg_temperature_delta"),
+        one("failure_rate").alias("failure_rate"),
+    )
+
+
 DIMENSION_GROUP = SnapshotGroup(
     "dimensions",
     dimension_kpis,
     {
-        "plant_performance": _dimension("plant", DIMENSIONS["plant"], kpis.plant_performance_view),
-        "oee": _dimension("plant", DIMENSIONS["plant"], kpis.oee_view),
+        "plant_performance": _dimension("plant", kpis.plant_performance_view),
+        "oee": _dimension("plant", kpis.oee_view),
         "production_line_performance": _dimension(
-            "line", DIMENSIONS["line"],
+            "line",
             _columns("plant", "production_line", "production_count", "failure_count", "avg_rpm", "avg_torque",
                      "avg_tool_wear", "failure_rate"),
         ),
         "shift_performance": _dimension(
-            "shift", DIMENSIONS["shift"],
+            "shift",
             _columns("shift", "production_count", "failure_count", "avg_rpm", "avg_torque", "avg_tool_wear",
                      "failure_rate"),
         ),
         "product_quality": _dimension(
-            "product", DIMENSIONS["product"],
+            "product",
             _columns("product_type", "production_count", "failure_count", "avg_temperature_delta",
                      "avg_tool_wear", "failure_rate"),
         ),
+        "failure_summary": _dimension(
+            "failure",
+            lambda df: df.select(
+                "failure_type",
+                F.col("production_count").alias("failure_count"),
+                F.col("sketch_machine").alias("machines_affected"),
+                "avg_tool_wear",
+                "avg_temperature_delta",
+            ),
+        ),
+        "executive_dashboard": _dimension("fleet", lambda df: kpis.executive_view(_fleet_row(df))),
+        "processing_metrics": _dimension("fleet", lambda df: kpis.processing_view(_fleet_row(df))),
     },
 )
 
@@ -162,8 +211,9 @@ SNAPSHOT_GROUPS = (
 )
 QUALITY_MONITOR = SnapshotGroup("quality", rejected_counts, {"quality_reason_counts": _same})
 CARDINALITIES = SnapshotGroup("cardinalities", cardinality_state, {"exact_cardinalities": cardinality_view})
-# Groups the full refresh runs: the four dimension tables share one aggregate.
-REFRESH_GROUPS = (DIMENSION_GROUP,) + tuple(g for g in SNAPSHOT_GROUPS if g.name in ("machines", "failures", "fleet"))
+# Groups the full refresh runs: eight tables share the dimension aggregate;
+# machine health (sort-based, per machine) keeps its own.
+REFRESH_GROUPS = (DIMENSION_GROUP,) + tuple(g for g in SNAPSHOT_GROUPS if g.name == "machines")
 
 LOG_TABLES: dict[str, Projection] = {
     "ml_feature_store": kpis.ml_feature_store,

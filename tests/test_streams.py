@@ -157,3 +157,24 @@ def test_quality_monitor_stream_equals_batch(spark, odd, scratch):
     start_group(labelled, QUALITY_MONITOR, f"{scratch}/gold", f"{scratch}/ck").awaitTermination()
     got = read_snapshot(spark, f"{scratch}/gold/quality_reason_counts")
     assert same(got, rejected_counts(add_quality_reason(raw)))
+
+
+def test_refresh_sketches_and_empty_fleet(spark, odd, scratch):
+    raw = spark.read.parquet(os.path.join(odd, "machine_events.parquet")).select(*BRONZE.fieldNames())
+    raw_path = f"{scratch}/raw"
+    raw.write.parquet(raw_path)
+    start_gold(clean_stream(spark, raw_path), f"{scratch}/gold", f"{scratch}/ck", {"executive_dashboard", "failure_summary"}).await_termination()
+    row = read_snapshot(spark, f"{scratch}/gold/executive_dashboard").first()
+    exact = variants.exact_cardinalities(silver(raw)).first()
+    assert abs(row.total_machines - exact.unique_machines) <= 0.1 * exact.unique_machines
+    assert abs(row.plants - exact.plants) <= 0.1 * exact.plants
+    assert row.production_lines == exact.production_lines
+
+    # Only invalid rows: no group has any row, yet the fleet row exists with zero counts.
+    bad_path = f"{scratch}/bad"
+    raw.withColumn("machine_id", F.lit(None).cast("string")).write.parquet(bad_path)
+    start_gold(clean_stream(spark, bad_path), f"{scratch}/gold2", f"{scratch}/ck2", {"executive_dashboard", "plant_performance"}).await_termination()
+    fleet = read_snapshot(spark, f"{scratch}/gold2/executive_dashboard").collect()
+    assert len(fleet) == 1 and fleet[0].total_production == 0 and fleet[0].total_machines == 0
+    assert fleet[0].avg_rpm is None
+    assert read_snapshot(spark, f"{scratch}/gold2/plant_performance").count() == 0
