@@ -85,3 +85,15 @@ def test_export_of_stream_snapshots(spark, odd, scratch):
     expected = kpis.machine_health(silver(spark.read.parquet(raw)))
     assert back.count() == expected.count()
     assert load_gold(spark, f"{scratch}/export", "executive_dashboard").count() == 1
+
+
+def test_exported_tables_equal_direct_tables(spark, odd, scratch):
+    from shopfloor.operators.enrich import silver
+    from shopfloor.plans.exports import EXPORTED, export_gold, load_gold
+
+    clean = silver(spark.read.parquet(os.path.join(odd, "machine_events.parquet")))
+    export_gold(spark, clean, f"{scratch}/export")
+    for table, build in EXPORTED.items():
+        back = load_gold(spark, f"{scratch}/export", table).drop("report_generated")
+        direct = build(clean).drop("report_generated")
+        assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0, table
