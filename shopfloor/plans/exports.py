@@ -14,7 +14,6 @@ from shopfloor.schema import SILVER
 from shopfloor.session import configure, new_run_dir
 from shopfloor.sources.csv import export_csv, load_csv
 from shopfloor.sources.snapshots import read_snapshot
-from shopfloor.streaming.gold import DIMENSION_GROUP, dimension_kpis
 
 # The gold tables the dashboard reads, in export order.
 EXPORTED: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -39,12 +38,12 @@ def export_gold(spark: SparkSession, clean: DataFrame, folder: str, tables: list
     clean rows; its result has one row per group and is kept in memory for
     the writes. Machine health needs its own pass."""
     tables = tables or list(EXPORTED)
-    shared = [t for t in tables if t in DIMENSION_GROUP.tables]
-    state = dimension_kpis(clean).persist() if len(shared) > 1 else None
+    shared = [t for t in tables if t in kpis.DIMENSION_VIEWS]
+    state = kpis.dimension_kpis(clean).persist() if len(shared) > 1 else None
     out = {}
     try:
         for table in tables:
-            frame = DIMENSION_GROUP.tables[table](state) if state is not None and table in shared else EXPORTED[table](clean)
+            frame = kpis.DIMENSION_VIEWS[table](state) if state is not None and table in shared else EXPORTED[table](clean)
             path = f"{folder.rstrip('/')}/{table}"
             export_csv(frame, path)
             out[table] = path
