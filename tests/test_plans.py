@@ -26,3 +26,23 @@ def test_kpi_plans(spark, sf01, name):
     assert text.count("Exchange") <= 1
     scan = next(line for line in text.splitlines() if "FileScan parquet" in line)
     assert "work_center" not in scan and "operator_id" not in scan
+
+
+def test_shared_dimension_aggregate_has_one_shuffle(spark, sf01):
+    from shopfloor.operators import kpis
+    from shopfloor.plans.layers import clean_events
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(kpis.dimension_kpis(clean_events(spark, sf01)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("Exchange") == 1
+    assert "partial_count" in text and "EvalPython" not in text
+
+
+def test_totals_check_reads_raw_table_once(spark, sf01):
+    df = gold.gold_totals_check(spark, sf01)
+    assert all(r.matches for r in df.collect())
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
