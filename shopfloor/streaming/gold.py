@@ -1,11 +1,13 @@
 """Keep the gold tables current from a stream of clean rows.
 
-Tables with the same keys share one streaming aggregate, and therefore one
-state store and one scan of the input: plant_performance and oee (by plant),
-machine_health and its watch list (by machine and plant), and the two fleet
-rows. Each aggregate runs in complete mode and rewrites its snapshot tables
-after every micro-batch; the two row-level logs are checkpointed appends.
-State never expires, as the KPIs cover all time.
+Tables share streaming aggregates, and therefore state stores and scans of
+the input. The full refresh (:func:`start_gold`) runs two: the dimension
+aggregate behind the plant, line, shift, product, failure-type and fleet
+tables, and machine health with its watch list. Jobs that keep a single table
+use the smaller groups in ``SNAPSHOT_GROUPS``. Each aggregate runs in complete
+mode and rewrites its snapshot tables after every micro-batch; the two
+row-level logs are checkpointed appends. State never expires, as the KPIs
+cover all time.
 """
 
 from __future__ import annotations
