@@ -97,3 +97,15 @@ def test_exported_tables_equal_direct_tables(spark, odd, scratch):
         back = load_gold(spark, f"{scratch}/export", table).drop("report_generated")
         direct = build(clean).drop("report_generated")
         assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0, table
+
+
+def test_sensor_csv_header_with_bom_and_spaces(spark, scratch):
+    path = f"{scratch}/bom.csv"
+    os.makedirs(path)
+    header = "\ufeffUDI, Product ID ,Type,Air temperature [K],Process temperature [K],Rotational speed [rpm],Torque [Nm],Tool wear [min],Machine failure,TWF,HDF,PWF,OSF,RNF"
+    # A made-up reading in the sensor file's layout.
+    row = "1,M14860,M,298.1,308.6,1551,42.8,0,0,0,0,0,0,0"
+    with open(f"{path}/part-00000.csv", "w", encoding="utf-8") as f:
+        f.write(header + "\n" + row + "\n")
+    got = read_sensor_csv(spark, path).first()
+    assert (got.udi, got.product_id, got.rotational_speed_rpm, got.torque_nm) == (1, "M14860", 1551, 42.8)
