@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,6 +104,7 @@ GOLD_TABLES = tuple(t for g in SNAPSHOT_GROUPS for t in g.tables) + tuple(LOG_TA
 class GoldRefresh:
     """Handles of the running gold queries."""
 
+    spark: SparkSession
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def await_termination(self) -> None:
@@ -112,9 +113,8 @@ class GoldRefresh:
 
     def await_any_then_stop(self) -> None:
         """Block until one query ends (finished or failed), then stop the rest."""
-        spark = next(iter(self.queries.values())).sparkSession
         try:
-            spark.streams.awaitAnyTermination()
+            self.spark.streams.awaitAnyTermination()
         finally:
             self.stop()
 
@@ -160,7 +160,7 @@ def start_gold(
     keep: int = 3,
 ) -> GoldRefresh:
     """Start the gold queries over a stream of clean rows (all tables by default)."""
-    refresh = GoldRefresh()
+    refresh = GoldRefresh(clean.sparkSession)
     for group in REFRESH_GROUPS:
         q = start_group(clean, group, gold_root, checkpoint_root, tables, trigger, fmt, keep)
         if q is not None:

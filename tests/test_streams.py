@@ -178,3 +178,20 @@ def test_refresh_sketches_and_empty_fleet(spark, odd, scratch):
     assert len(fleet) == 1 and fleet[0].total_production == 0 and fleet[0].total_machines == 0
     assert fleet[0].avg_rpm is None
     assert read_snapshot(spark, f"{scratch}/gold2/plant_performance").count() == 0
+
+
+def test_refresh_stops_all_queries_when_one_ends(spark, odd, scratch):
+    import threading
+
+    raw = os.path.join(odd, "machine_events.parquet")
+    refresh = start_gold(
+        clean_stream(spark, raw), f"{scratch}/gold", f"{scratch}/ck",
+        {"plant_performance", "machine_health", "maintenance_alerts"}, trigger={"processingTime": "1 second"},
+    )
+    for q in refresh.queries.values():
+        q.processAllAvailable()
+    spark.streams.resetTerminated()
+    first = next(iter(refresh.queries.values()))
+    threading.Timer(1.0, first.stop).start()
+    refresh.await_any_then_stop()
+    assert all(not q.isActive for q in refresh.queries.values())
