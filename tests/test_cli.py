@@ -22,3 +22,22 @@ def test_streams_from_the_command_line(spark, odd, scratch):
     assert read_snapshot(spark, f"{scratch}/gold/plant_performance").count() > 0
     assert main(["export", "--gold", f"{scratch}/gold", "--out", f"{scratch}/csv", "--tables", "plant_performance"], spark) == 0
     assert spark.read.option("header", "true").csv(f"{scratch}/csv/plant_performance").count() > 0
+
+
+def test_land_from_an_envelope_file(spark, odd, scratch):
+    topic = os.path.join(odd, "telemetry_messages.parquet")
+    assert main(["land", "--topic", topic, "--bronze", f"{scratch}/bronze", "--checkpoint", f"{scratch}/ck"], spark) == 0
+    assert spark.read.parquet(f"{scratch}/bronze").count() == spark.read.parquet(topic).count()
+
+
+def test_validation_queries_stop(spark, odd, scratch):
+    from shopfloor.streaming.silver import start_validation
+
+    queries = start_validation(
+        spark, os.path.join(odd, "machine_events.parquet"), f"{scratch}/s", f"{scratch}/q", f"{scratch}/ck",
+        trigger={"processingTime": "1 second"},
+    )
+    queries.silver.processAllAvailable()
+    queries.quarantine.processAllAvailable()
+    queries.stop()
+    assert not queries.silver.isActive and not queries.quarantine.isActive
