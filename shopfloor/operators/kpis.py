@@ -329,12 +329,14 @@ def dimension_kpis(clean: DataFrame) -> DataFrame:
             (F.col(sketched[i]) if i < len(sketched) else F.lit(None).cast("string")).alias(slot)
             for i, slot in enumerate(_SKETCH_SLOTS)
         ]
-        entry = F.struct(F.lit(dim).alias("dimension"), k1, k2, *[F.col(c) for c in _MEASURE_INPUTS], *slots)
-        entries.append(F.when(F.col("machine_failure") == 1, entry) if dim == "failure" else entry)
+        # Only failures feed the failure dimension; other rows get no dimension
+        # there and are dropped right after the fan-out.
+        name = F.when(F.col("machine_failure") == 1, F.lit(dim)) if dim == "failure" else F.lit(dim)
+        entries.append(F.struct(name.alias("dimension"), k1, k2, *[F.col(c) for c in _MEASURE_INPUTS], *slots))
     running = F.count_if(F.col("machine_failure") == 0)
-    fanned = F.filter(F.array(*entries), lambda e: e.isNotNull())
     return (
-        clean.select(F.inline(fanned))
+        clean.select(F.inline(F.array(*entries)))
+        .filter(F.col("dimension").isNotNull())
         .groupBy("dimension", "key1", "key2")
         .agg(
             rows().alias("production_count"),
