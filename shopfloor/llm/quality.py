@@ -69,8 +69,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         usable = usable.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(share * (1 << 30)))
     rows = docs.select(key, text).join(F.broadcast(usable), key).select(key, "label", _features()(F.col(text)).alias("features"))
     found = rows.orderBy(key, "label").toArrow()
-    features = np.array(found["features"].to_pylist(), float).reshape(found.num_rows, -1)
-    return fit(features if found.num_rows else np.empty((0, len(text_features(b"")))), found["label"].to_numpy().astype(float))
+    features = np.array(found["features"].to_pylist(), float).reshape(found.num_rows, len(text_features(b"")))
+    return fit(features, found["label"].to_numpy().astype(float))
 
 
 def _features():
@@ -86,8 +86,8 @@ def quality_score(text: Column, model: AdditiveModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        features = np.array([text_features(t or b"") for t in texts.cast(pa.binary()).to_pylist()]).reshape(len(texts), -1)
-        return pa.array(model.score(features) if len(texts) else [], pa.float64())
+        features = [text_features(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
+        return pa.array(model.score(np.array(features)) if features else [], pa.float64())
 
     return score(text)
 

@@ -43,8 +43,8 @@ KINDS = [form.kind for form in (*FORMS, RANDOM)]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: The log-likelihood ratio from which a string counts as random: e^10 times likelier.
 LEAST_RATIO = 10.0
-#: Words that stand for ordinary text when the models are trained.
-ORDINARY = "[A-Za-z_]{6,}"
+#: Words and identifiers, too short for a key, that stand for ordinary text when the models are trained.
+ORDINARY = "(?<![A-Za-z0-9+/_-])[A-Za-z_][A-Za-z0-9_-]{5,17}(?![A-Za-z0-9+/_-])"
 #: Documents, on average, whose strings the models are trained on; beyond it a sample by hash is used.
 TRAINING_ROWS = 20_000
 MASK = "[removed]"
@@ -152,19 +152,20 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.select(F.explode(both).alias("k")).select("k.is_random", F.explode("k.samples").alias("sample"))
 
 
-def train(samples: DataFrame, smoothing: float = 1.0) -> RandomnessModel:
+def train(samples: DataFrame) -> RandomnessModel:
     """Both Markov models from labelled strings, as the ratio of their transition chances.
 
     Spark counts pairs of neighbouring characters; at most two counts per pair of
-    ALPHABET reach the driver. Chances are smoothed towards even ones, which they are without samples.
+    ALPHABET reach the driver. Chances are smoothed towards even ones, which they are without
+    samples; those of random strings more, as they are nearly even by nature.
     """
     pairs = F.transform(F.sequence(F.lit(1), F.length("sample") - 1), lambda i: F.substring("sample", i, F.lit(2)))
     long_enough = samples.where(F.length("sample") > 1)
     counted = long_enough.select("is_random", F.explode(pairs).alias("pair")).where(F.col("pair").rlike("^[A-Za-z0-9+/_-]{2}$")).groupBy("is_random", "pair").count()
     counts = {(r["is_random"], r["pair"]): r["count"] for r in counted.collect()}
 
-    def chances(kind: bool) -> list[float]:
+    def chances(kind: bool, smoothing: float) -> list[float]:
         rows = ([counts.get((kind, a + b), 0) + smoothing for b in ALPHABET] for a in ALPHABET)
         return [n / sum(row) for row in rows for n in row]
 
-    return RandomnessModel(tuple(round(math.log(r / o), 4) for r, o in zip(chances(True), chances(False))))
+    return RandomnessModel(tuple(round(math.log(r / o), 4) for r, o in zip(chances(True, 10.0), chances(False, 0.5))))
