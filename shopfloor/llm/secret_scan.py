@@ -41,8 +41,8 @@ KINDS = [form.kind for form in (*FORMS, RANDOM)]
 
 #: Characters that the models tell apart.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-#: The log-likelihood ratio from which a string counts as random: e^10 times likelier.
-LEAST_RATIO = 10.0
+#: The mean log-likelihood ratio of its pairs of characters from which a string counts as random.
+LEAST_RATIO = 2.0
 #: Words and identifiers, too short for a key, that stand for ordinary text when the models are trained.
 ORDINARY = "(?<![A-Za-z0-9+/_-])[A-Za-z_][A-Za-z0-9_-]{5,17}(?![A-Za-z0-9+/_-])"
 #: Documents, on average, whose strings the models are trained on; beyond it a sample by hash is used.
@@ -78,7 +78,7 @@ def _running_sums(numbers: Column, stretch: int = 128) -> Column:
 
 def _is_secret(part: Column, form: Form, model: RandomnessModel) -> Column:
     long_enough = F.coalesce(F.length(part["counted"]) >= form.least, F.lit(False))
-    return long_enough & (log_likelihood_ratio(part["match"], model) >= LEAST_RATIO) if form is RANDOM else long_enough
+    return long_enough & (log_likelihood_ratio(part["match"], model) >= LEAST_RATIO * (F.length(part["match"]) - 1)) if form is RANDOM else long_enough
 
 
 def with_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text", into: str = "secrets") -> DataFrame:
