@@ -42,7 +42,7 @@ KINDS = [form.kind for form in (*FORMS, RANDOM)]
 #: Characters that the models tell apart.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 #: The mean log-likelihood ratio of its pairs of characters from which a string counts as random.
-LEAST_RATIO = 2.0
+LEAST_RATIO = 1.0
 #: Words and identifiers, too short for a key, that stand for ordinary text when the models are trained.
 ORDINARY = "(?<![A-Za-z0-9+/_-])[A-Za-z_][A-Za-z0-9_-]{5,17}(?![A-Za-z0-9+/_-])"
 #: Documents, on average, whose strings the models are trained on; beyond it a sample by hash is used.
