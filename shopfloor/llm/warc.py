@@ -223,7 +223,8 @@ def read_archives(archives: DataFrame, path: str = "path", with_payload: bool =
                             rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select(path).repartition(path).mapInArrow(read, RECORDS)
+    # A number of partitions of one's own keeps Spark from merging these tiny rows into one task.
+    return archives.select(path).repartition(max(1, archives.count())).mapInArrow(read, RECORDS)
 
 
 def find_archives(spark: SparkSession, folder: str) -> DataFrame:
