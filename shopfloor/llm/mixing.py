@@ -57,51 +57,64 @@ def mix(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str
 
     A source's taken words differ from its target by at most half the size of one
     of its documents. The ranking depends on the keys and ``seed`` alone, so
-    reruns agree; rows equal in key, source and size are interchangeable. A null source is one
-    source; documents without words add none, whatever their copies.
+    reruns agree; rows that share a source and key are taken together. A null source is
+    one source; documents without words add none, whatever their copies.
     """
     sized = settled(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")), "document-sizes")
-    targets = settled(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "source-targets")
-    wanted = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    chance = F.col("wanted") - F.floor("wanted")
-    random = (F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 40)) + 0.5) / (1 << 40)
-    odds = (F.col("random") / (1 - F.col("random"))) * (1 - F.col("chance"))
-    # rank = ratio / (1 + ratio) for ratio = random odds / odds of inclusion: the same order, from 0 to 1.
-    rank = F.coalesce(F.try_divide(odds, odds + F.col("chance")), F.lit(1.0))
-    ranked = (
-        sized.join(targets, sized["source"].eqNullSafe(targets["source"]), "left")
-        .select("key", sized["source"], "size", "source_size", "target", wanted.alias("wanted"), random.alias("random"))
-        .withColumn("chance", chance)
-        .withColumn("rank", rank)
-        .withColumn("step", F.least(F.floor(F.col("rank") * RANK_STEPS), F.lit(RANK_STEPS - 1)))
-        .withColumn("left", F.col("chance") * F.col("source_size"))
-        .drop("random", "chance")
-    )
-    ranked = settled(ranked, "ranked-documents")
-    last = settled(_last_step(ranked), "last-steps")
-    placed = ranked.join(last, ranked["source"].eqNullSafe(last["last_source"]), "left")
-    sure = placed.where(F.col("last_step").isNull() | (F.col("step") != F.col("last_step")))
-    sure = sure.withColumn("extra", F.coalesce(F.col("step") < F.col("last_step"), F.lit(False)))
-    order = Window.partitionBy("source").orderBy("rank", "key", "size")
-    sum_before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    open_ = placed.where(F.col("step") == F.col("last_step")).withColumn("extra", F.col("words_before") + sum_before + F.col("size") / 2 <= F.col("left"))
-    copies = (F.floor("wanted") + F.col("extra").cast("long")).cast("long")
-    return sure.unionByName(open_).select(
-        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+    placed = _placed(sized, _cuts(sized, seed), F.col("key"), F.col("source"), seed)
+    return placed.select(
+        F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
     )
 
 
-def _last_step(ranked: DataFrame) -> DataFrame:
-    """Per source with words left to fill: the step of the ranking where they are reached, and the words before it."""
-    steps = ranked.groupBy("source", "step").agg(F.sum("size").alias("words"), F.first("left").alias("left"))
-    so_far = F.sum("words").over(Window.partitionBy("source").orderBy("step"))
-    reached = steps.withColumn("so_far", so_far).where((F.col("left") > 0) & (F.col("so_far") >= F.col("left")))
-    first = reached.groupBy("source").agg(F.min(F.struct("step", (F.col("so_far") - F.col("words")).alias("before"))).alias("first"))
-    return first.select(F.col("source").alias("last_source"), F.col("first.step").alias("last_step"), F.col("first.before").alias("words_before"))
+def mixed(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
+    """``docs`` with each row as many times as the mix takes it.
 
+    A row's copies follow from its key and its source's cut, so texts meet only
+    a table with a row per source.
+    """
+    sized = settled(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")), "document-sizes")
+    placed = _placed(docs, _cuts(sized, seed), F.col(key), F.col(source), seed).where(F.col("copies") > 0)
+    return placed.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
 
-def mixed(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
-    """``docs`` with each row as many times as the mix takes it."""
-    copies = mix(docs, key, source, text, seed).where(F.col("copies") > 0).groupBy(F.col(key).alias("mixed_key")).agg(F.max("copies").alias("copies"))
-    rows = docs.join(settled(copies, "copies"), F.col(key).eqNullSafe(F.col("mixed_key")))
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")
+
+def _rank(key: Column, chance: Column, seed: int) -> Column:
+    """Place from 0 to 1 in the order of random odds over the odds of inclusion."""
+    random = (F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 40)) + 0.5) / (1 << 40)
+    odds = random * (1 - chance)
+    return F.coalesce(F.try_divide(odds, odds + chance * (1 - random)), F.lit(1.0))
+
+
+def _placed(rows: DataFrame, cuts: DataFrame, key: Column, source: Column, seed: int) -> DataFrame:
+    """``rows`` with their source's figures and their copies: the certain ones, and one more up to the source's cut."""
+    joined = rows.join(cuts, source.eqNullSafe(cuts["cut_source"]), "left")
+    up_to = F.struct(_rank(key, F.col("chance"), seed).alias("rank"), key.alias("key")) <= F.col("cut")
+    return joined.withColumn("copies", F.col("whole") + F.coalesce(up_to, F.lit(False)).cast("long"))
+
+
+def _cuts(sized: DataFrame, seed: int) -> DataFrame:
+    """Per source: source_size, target, whole copies, chance of one more, and the last (rank, key) that gets it.
+
+    Words are summed up by steps of the ranking first. Only the step in which a source
+    reaches its target is looked at by document, a small share of even a very large source.
+    """
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    wanted = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    figures = targets.withColumn("whole", F.floor(wanted)).withColumn("chance", wanted - F.col("whole"))
+    figures = settled(figures.withColumn("left", F.col("chance") * F.col("source_size")).withColumnRenamed("source", "cut_source"), "source-targets")
+    rank = _rank(F.col("key"), F.col("chance"), seed)
+    step = F.least(F.floor(F.col("rank") * RANK_STEPS), F.lit(RANK_STEPS - 1))
+    ranked = sized.join(figures, sized["source"].eqNullSafe(figures["cut_source"])).where(F.col("left") > 0).withColumn("rank", rank).withColumn("step", step)
+    steps = ranked.groupBy("cut_source", "step").agg(F.sum("size").alias("words"), F.first("left").alias("left"), F.max(F.struct("rank", "key")).alias("last"))
+    before = F.sum("words").over(Window.partitionBy("cut_source").orderBy("step")) - F.col("words")
+    begun = steps.withColumn("before", before).where(F.col("before") < F.col("left"))
+    last_steps = settled(begun.groupBy("cut_source").agg(F.max(F.struct("step", "before")).alias("open"), F.max(F.when(F.col("before") + F.col("words") <= F.col("left"), F.col("last"))).alias("full")), "last-steps")
+    opened = last_steps.select(F.col("cut_source").alias("open_source"), "open.*").withColumnRenamed("step", "open_step")
+    inside = ranked.join(opened, ranked["cut_source"].eqNullSafe(opened["open_source"]) & (ranked["step"] == opened["open_step"]))
+    by_key = inside.groupBy("cut_source", "rank", "key").agg(F.sum("size").alias("words"), F.first("left").alias("left"), F.first("before").alias("before"))
+    so_far = F.sum("words").over(Window.partitionBy("cut_source").orderBy("rank", "key"))
+    taken = by_key.withColumn("so_far", so_far).where(F.col("before") + F.col("so_far") - F.col("words") / 2 <= F.col("left"))
+    ends = taken.groupBy(F.col("cut_source").alias("end_source")).agg(F.max(F.struct("rank", "key")).alias("end"))
+    full = last_steps.select(F.col("cut_source").alias("full_source"), "full")
+    cuts = figures.join(full, figures["cut_source"].eqNullSafe(full["full_source"]), "left").join(ends, figures["cut_source"].eqNullSafe(ends["end_source"]), "left")
+    return settled(cuts.select("cut_source", "source_size", "target", "whole", "chance", F.greatest("full", "end").alias("cut")), "source-cuts")
