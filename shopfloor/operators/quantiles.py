@@ -8,8 +8,10 @@ same key that share an interval are served together:
    maximum; an interval holding one distinct value answers its ranks at once;
 2. an interval with more than ``max_group_rows`` values is cut at ``fanout``
    approximate quantiles (Greenwald-Khanna sketches, bounded memory), the
-   values are counted per piece (exact, one hash aggregate), and each rank
-   moves to the piece that holds it;
+   values at and between the cuts are counted (exact, one hash aggregate), and
+   each rank is answered by the cut it falls on or moves between two cuts.
+   Values that repeat often are cuts themselves, so what lies between shrinks
+   in every round, however the values are distributed;
 3. a small interval is finished with ``row_number`` over its values, a
    window group of at most ``max_group_rows`` rows, picking all its ranks in
    one sort.
@@ -53,7 +55,7 @@ def _intervals(targets: list[_Target]) -> dict[int, list[_Target]]:
 
 
 def _interval_rows(values: DataFrame, intervals: dict[int, list[_Target]], key: str, value: str) -> DataFrame:
-    """Values inside each interval (lo, hi], tagged with the interval id.
+    """Values inside each open interval (lo, hi), tagged with the interval id.
 
     The interval table has a handful of rows per key, so it is broadcast."""
     schema = StructType(
@@ -67,7 +69,7 @@ def _interval_rows(values: DataFrame, intervals: dict[int, list[_Target]], key:
     rows = [(iid, ts[0].key, ts[0].lo, ts[0].hi) for iid, ts in intervals.items()]
     table = F.broadcast(values.sparkSession.createDataFrame(rows, schema))
     v = F.col(value)
-    inside = (F.col("_lo").isNull() | (v > F.col("_lo"))) & (F.col("_hi").isNull() | (v <= F.col("_hi")))
+    inside = (F.col("_lo").isNull() | (v > F.col("_lo"))) & (F.col("_hi").isNull() | (v < F.col("_hi")))
     return values.join(table, F.col(key) == F.col("_key")).filter(inside).select("_iid", v.alias("_v"))
 
 
@@ -77,7 +79,7 @@ def exact_order_statistics(
     key: str = "column_name",
     value: str = "v",
     max_group_rows: int = 1_000_000,
-    fanout: int = 512,
+    fanout: int = 64,
     counts: dict[str, int] | None = None,
 ) -> dict[tuple[str, int], float]:
     """The value at each wanted 0-based rank of each key's sorted non-null values.
@@ -140,7 +142,7 @@ def _finish(rows: DataFrame, groups: dict[int, list[_Target]]) -> None:
 
 
 def _narrow(rows: DataFrame, groups: dict[int, list[_Target]], fanout: int) -> None:
-    """Cut each large interval at approximate quantiles; each rank moves to the piece holding it."""
+    """Cut each large interval at approximate quantiles; each rank is that of a cut or moves between two."""
     ids = list(groups)
     probs = [i / fanout for i in range(1, fanout)]
     subset = rows.filter(F.col("_iid").isin(ids))
@@ -153,7 +155,9 @@ def _narrow(rows: DataFrame, groups: dict[int, list[_Target]], fanout: int) -> N
             [(iid, [float(c) for c in cuts[iid]]) for iid in ids], "_iid int, _cuts array<double>"
         )
     )
-    piece = F.aggregate("_cuts", F.lit(0), lambda acc, c: acc + F.when(F.col("_v") > c, 1).otherwise(0))
+    # Even pieces lie between cuts, odd ones hold the values equal to a cut.
+    passed = lambda c: F.when(F.col("_v") > c, 2).when(F.col("_v") == c, 1).otherwise(0)
+    piece = F.aggregate("_cuts", F.lit(0), lambda acc, c: acc + passed(c))
     counts: dict[int, dict[int, int]] = {}
     for r in (
         subset.join(cut_table, "_iid").groupBy("_iid", piece.alias("_piece")).agg(F.count(F.lit(1)).alias("n")).collect()
@@ -163,12 +167,15 @@ def _narrow(rows: DataFrame, groups: dict[int, list[_Target]], fanout: int) -> N
         c = cuts[iid]
         for t in ts:
             seen = t.below
-            for p in range(len(c) + 1):
+            for p in range(2 * len(c) + 1):
                 n = counts[iid].get(p, 0)
                 if seen + n > t.rank:
-                    t.lo = c[p - 1] if p > 0 else t.lo
-                    t.hi = c[p] if p < len(c) else t.hi
-                    t.below = seen
+                    if p % 2:
+                        t.value = c[p // 2]
+                    else:
+                        t.lo = c[p // 2 - 1] if p > 0 else t.lo
+                        t.hi = c[p // 2] if p < 2 * len(c) else t.hi
+                        t.below = seen
                     break
                 seen += n
 
@@ -180,7 +187,7 @@ def exact_quantiles(
     key: str = "column_name",
     value: str = "v",
     max_group_rows: int = 1_000_000,
-    fanout: int = 512,
+    fanout: int = 64,
 ) -> dict[str, list[float | None]]:
     """Quantiles with linear interpolation at position ``q * (count - 1)``."""
     positions = {k: [q * (n - 1) for q in probs] for k, n in counts.items() if n > 0}

@@ -79,3 +79,12 @@ def test_distributed_selection_matches_pandas_when_intervals_are_cut(spark):
         for stat, q in [("p25", 0.25), ("p50", 0.5), ("p75", 0.75)]:
             assert math.isclose(got[name][stat], s.quantile(q), rel_tol=1e-12, abs_tol=1e-12), (name, stat)
         assert got[name]["count"] == len(s)
+
+
+def test_exact_quartiles_of_repeated_values_on_every_path(spark):
+    """One 0 and otherwise 1, and values of which half are equal, searched in small groups."""
+    df = spark.range(20_000).selectExpr("if(id = 0, 0D, 1D) AS a", "if(id % 2 = 0, 7D, cast(id AS double)) AS b")
+    pdf = df.toPandas()
+    for limit in (50, 1_000_000):
+        for row in profile.numeric_summary(df, max_group_rows=limit).collect():
+            assert [row.p25, row.p50, row.p75] == pdf[row.column_name].quantile([0.25, 0.5, 0.75]).tolist()
