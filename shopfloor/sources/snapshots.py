@@ -68,7 +68,8 @@ class SnapshotWriter:
         """Write ``df`` as the version of ``batch_id``; returns its folder.
 
         A version that is already complete (a replayed micro-batch) is kept
-        as it is. For Delta the table itself is overwritten atomically, and
+        as it is; ``df`` is still run, because the stream's state of the
+        micro-batch must be committed. For Delta the table itself is overwritten atomically, and
         the batch id is passed as Delta's idempotent-write version so a
         replayed micro-batch commits nothing."""
         if self.fmt == "delta":
@@ -83,6 +84,7 @@ class SnapshotWriter:
         name = _version_name(batch_id)
         target = f"{self.path}/{name}"
         if fs.exists(self.spark, f"{target}/_SUCCESS"):
+            df.write.format("noop").mode("overwrite").save()
             return target
         df.write.format(self.fmt).mode("overwrite").save(target)
         self._written.append(name)
@@ -113,6 +115,10 @@ def snapshot_stream(
     spark = aggregated.sparkSession
     writers = [(SnapshotWriter(spark, path, fmt, keep), proj) for path, proj in outputs.values()]
     stage = SnapshotWriter(spark, f"{checkpoint}/_staged", fmt, keep) if len(writers) > 1 else None
+    if not fs.exists(spark, f"{checkpoint}/offsets"):
+        for path, _ in outputs.values():
+            if fmt != "delta" and any(name.startswith(VERSION_PREFIX) for name in fs.list_names(spark, path)):
+                raise ValueError(f"{path} holds snapshots of another stream; restart that stream's checkpoint or choose a new path")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if stage is None:

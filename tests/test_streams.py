@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.operators import kpis, variants
@@ -12,7 +13,7 @@ from shopfloor.operators.ingest import land_messages
 from shopfloor.operators.quality import quarantined_rows
 from shopfloor.plans.streams import land_topic, validate
 from shopfloor.schema import BRONZE, ENVELOPE, SILVER
-from shopfloor.sources.snapshots import SnapshotWriter, complete_versions, read_snapshot
+from shopfloor.sources.snapshots import SnapshotWriter, complete_versions, read_snapshot, snapshot_stream
 from shopfloor.streaming.gold import CARDINALITIES, GOLD_TABLES, LOG_TABLES, start_gold, start_group
 from shopfloor.streaming.silver import clean_stream
 from tests.frames import assert_same_rows, spark_rows
@@ -195,3 +196,26 @@ def test_refresh_stops_all_queries_when_one_ends(spark, odd, scratch):
     threading.Timer(1.0, first.stop).start()
     refresh.await_any_then_stop()
     assert all(not q.isActive for q in refresh.queries.values())
+
+
+@pytest.mark.parametrize("tables", [1, 2])
+def test_snapshot_stream_replays_a_batch_that_was_not_recorded(spark, scratch, tables):
+    """A stop after the snapshot is written and before the micro-batch is recorded."""
+    source, checkpoint = f"{scratch}/source", f"{scratch}/checkpoint"
+    outputs = {f"t{i}": (f"{scratch}/t{i}", lambda df: df) for i in range(tables)}
+
+    def run():
+        counts = spark.readStream.schema("k long").parquet(source).groupBy("k").count()
+        snapshot_stream(counts, outputs, checkpoint, trigger={"availableNow": True}).awaitTermination()
+
+    for step in range(2):
+        spark.range(10).selectExpr("id % 3 AS k").write.mode("append").parquet(source)
+        run()
+        last = max((p for p in os.listdir(f"{checkpoint}/commits") if p.isdigit()), key=int)
+        for name in (last, f".{last}.crc"):
+            os.remove(f"{checkpoint}/commits/{name}")
+        run()
+        for path, _ in outputs.values():
+            assert {r.k: r["count"] for r in read_snapshot(spark, path).collect()} == {0: 4 * (step + 1), 1: 3 * (step + 1), 2: 3 * (step + 1)}
+    with pytest.raises(ValueError, match="another stream"):
+        snapshot_stream(spark.readStream.schema("k long").parquet(source).groupBy("k").count(), outputs, f"{scratch}/new")
