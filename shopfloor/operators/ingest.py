@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shopfloor.functions import failure_type_from_flags
 from shopfloor.schema import EVENT_COLUMNS, EVENT_FIELDS
@@ -35,7 +36,10 @@ def parse_payload(json_text: Column) -> Column:
     on its own, a bare NaN reads as NaN, unknown keys are ignored, and text
     that is not one JSON object gives all sixteen fields null.
     """
-    return F.from_json(json_text, EVENT_FIELDS, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    # As the one element of an array, an object with anything after it is malformed.
+    found = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), ArrayType(EVENT_FIELDS), options)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def parse_events(stamped: DataFrame) -> DataFrame:

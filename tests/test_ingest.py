@@ -13,6 +13,7 @@ from shopfloor.operators.ingest import (
     encode_events,
     land_messages,
     parse_events,
+    parse_payload,
     sensor_event_fields,
     sensor_events,
     stamp_lineage,
@@ -126,3 +127,11 @@ def test_random_events_survive_json_round_trip(spark):
         assert parsed.exceptAll(original).count() == 0 and original.exceptAll(parsed).count() == 0
 
     check()
+
+
+def test_text_that_is_not_one_object_gives_no_fields(spark):
+    texts = ['{"rpm": 5} x', '{"rpm": 5} {"rpm": 6}', "{'rpm': 5}", '{"rpm": 5}, {"rpm": 6}', '[{"rpm": 5}]', "", None, "null", '{"rpm": 5']
+    rows = spark.createDataFrame([(t,) for t in [*texts, ' {"rpm": 5, "torque": "1", "plant": "a"} ']], "t string")
+    found = [r[0] for r in rows.select(parse_payload(F.col("t"))).collect()]
+    assert all(f is None or not any(v is not None for v in f) for f in found[:-1])
+    assert (found[-1].rpm, found[-1].torque, found[-1].plant) == (5, None, "a")
