@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import bpe, licenses, mixing, quality, secret_scan, simhash, topk, vectors, warc
+from shopfloor.llm import bpe, licenses, mixing, quality, secret_scan, simhash, token_counts, topk, vectors, warc
 from shopfloor.llm.tables import read_table
 from shopfloor.session import new_run_dir
 
@@ -51,6 +51,12 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens under a unigram model of the vocabulary."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", token_counts.token_count(F.col("text"), bpe.read_vocabulary()).alias("n_tokens"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vec_id, the 20 other vectors with the highest integer inner products."""
     return topk.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
