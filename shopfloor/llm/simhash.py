@@ -82,10 +82,13 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", word
 
     Of rows that repeat a key one stays. Rows without a key all stay, as nothing
     tells which of them are the same document.
+
+    Texts are shuffled once, by key, at any size: repeated keys go within each task
+    first, and the keys that stay meet the texts where these then lie.
     """
     groups = near_groups(docs, key, text, words_in_shingle, max_bits)
     first = settled(groups.where(F.col(key) == F.col("component_id")).select(key).distinct(), "first-of-group")
-    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
+    kept = docs.dropDuplicates([key]).join(first.hint("shuffle_hash"), key)
     return kept.unionByName(docs.where(F.col(key).isNull())).select(docs.columns)
 
 
