@@ -162,6 +162,21 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, vocabulary: bytes) -> Column:
+    """A struct of a text's packed ids, ``token_ids``, and of the bytes that they decode to, ``decoded``.
+
+    One worker does both, so a task holds one encoder. Texts are taken one at a time.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        run = encoder(vocabulary)
+        ids = pa.array((run.encode(t.as_py() or "") for t in texts), pa.binary())
+        back = pa.array((run.decode(i.as_py()) for i in ids), pa.binary())
+        return pa.StructArray.from_arrays([ids, back], ["token_ids", "decoded"])
+
+    return F.arrow_udf(there_and_back, "struct<token_ids:binary,decoded:binary>").asNondeterministic()(text)
+
+
 def with_tokens(docs: DataFrame, vocabulary: bytes, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` and a column of their texts' packed ids."""
     return docs.withColumn(into, encoded(F.col(text), vocabulary))

@@ -41,13 +41,13 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    coded = bpe.with_tokens(read_table(spark, data_dir, "documents"), vocabulary)
+    docs = read_table(spark, data_dir, "documents")
+    coded = docs.select("doc_id", bpe.round_trip(F.col("text"), bpe.read_vocabulary()).alias("coded")).select("doc_id", "coded.*")
     return coded.select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(F.col("token_ids"), vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
