@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators import kpis, reports, variants
+from shopfloor.operators import kpis, reports, timeline, variants
 from shopfloor.plans.layers import clean_events
 
 
@@ -137,6 +137,16 @@ def wear_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.wear_histogram(clean_events(spark, data_dir))
 
 
+def machine_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading's statuses with the band before it, to audit when a machine changed band."""
+    return timeline.status_history(clean_events(spark, data_dir))
+
+
+def line_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily failure rate of each line against its preceding seven days."""
+    return timeline.failure_trend(clean_events(spark, data_dir))
+
+
 # Grouped tables whose output counts must add up to the number of clean rows,
 # with the column holding each group's row count.
 COUNTED_TABLES = (

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import ingest
+from shopfloor.operators.timeline import first_landings
 from shopfloor.plans.layers import messages, raw_events, sensor_readings
+from shopfloor.schema import BRONZE
+from shopfloor.session import new_run_dir
+from shopfloor.sources.tables import read_table
 
 
 def event_json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +35,10 @@ def sensor_event_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_flag_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor reading's failure type from its flags."""
     return ingest.decode_failure_flags(sensor_readings(spark, data_dir))
+
+
+def raw_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the raw event table with each topic message once; returns the new table."""
+    table = f"{new_run_dir(spark, 'raw_event_dedup')}/machine_events"
+    first_landings(raw_events(spark, data_dir)).write.parquet(table)
+    return read_table(spark, table, schema=BRONZE)

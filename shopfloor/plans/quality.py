@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.functions import parse_event_time
 from shopfloor.operators.quality import add_quality_reason, rejected_counts
+from shopfloor.operators.timeline import lag_report
 from shopfloor.plans.layers import raw_events
 
 
@@ -28,3 +30,6 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how long readings take to reach the broker and then the raw table."""
+    return lag_report(raw_events(spark, data_dir).withColumn("event_timestamp", parse_event_time(F.col("event_time"))))
