@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType, VariantType
 
 from shopfloor.functions import failure_type_from_flags
 from shopfloor.schema import EVENT_COLUMNS, EVENT_FIELDS
@@ -29,17 +29,40 @@ def stamp_lineage(messages: DataFrame, clock: Column | None = None) -> DataFrame
     )
 
 
+# Text and double fields are read as variants, which keep the JSON type that was written.
+PAYLOAD_FIELDS = StructType(
+    [StructField(f.name, f.dataType if isinstance(f.dataType, IntegerType) else VariantType()) for f in EVENT_FIELDS]
+)
+DOUBLE_COLUMNS = [f.name for f in EVENT_FIELDS if isinstance(f.dataType, DoubleType)]
+
+
+def _typed(event: Column, field: StructField) -> Column:
+    """A parsed field, null where its JSON type is not the field's."""
+    value = event[field.name]
+    if isinstance(field.dataType, IntegerType):
+        return value
+    written = F.schema_of_variant(value)
+    fits = written == "STRING" if isinstance(field.dataType, StringType) else ~written.isin("STRING", "BOOLEAN")
+    return F.when(fits, F.try_variant_get(value, "$", field.dataType.simpleString()))
+
+
 def parse_payload(json_text: Column) -> Column:
     """Parse JSON text into the sixteen-field event struct.
 
     Permissive parsing keeps every row: a field of the wrong JSON type is null
-    on its own, a bare NaN reads as NaN, unknown keys are ignored, and text
-    that is not one JSON object gives all sixteen fields null.
+    on its own (a number in a text field, a quoted number or "NaN"), a bare NaN
+    reads as NaN, unknown keys are ignored, and text that is not one JSON
+    object gives all sixteen fields null.
     """
     options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
     # As the one element of an array, an object with anything after it is malformed.
-    found = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), ArrayType(EVENT_FIELDS), options)
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    found = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), ArrayType(PAYLOAD_FIELDS), options)
+
+    def event(objects: Column) -> Column:
+        return F.when(F.size(objects) == 1, F.struct(*[_typed(objects[0], f).alias(f.name) for f in EVENT_FIELDS]))
+
+    # A lambda's argument is computed once, so the text is parsed once for all fields.
+    return F.transform(F.array(found), event)[0]
 
 
 def parse_events(stamped: DataFrame) -> DataFrame:
@@ -64,9 +87,14 @@ def parse_message_fields(messages: DataFrame) -> DataFrame:
 
 
 def event_json(fields: list[str] | None = None) -> Column:
-    """One JSON object holding the event fields, nulls written as JSON null."""
+    """One JSON object holding the event fields, nulls written as JSON null and NaN bare.
+
+    A quote inside a text value is escaped, so only the double fields themselves
+    can match the pattern that takes the quotes off NaN and the infinities.
+    """
     fields = fields or EVENT_COLUMNS
-    return F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
+    quoted = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
+    return F.regexp_replace(quoted, f'"({"|".join(DOUBLE_COLUMNS)})":"(NaN|-?Infinity)"', '"$1":$2')
 
 
 def encode_events(bronze: DataFrame) -> DataFrame:

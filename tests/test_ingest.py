@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -135,3 +136,23 @@ def test_text_that_is_not_one_object_gives_no_fields(spark):
     found = [r[0] for r in rows.select(parse_payload(F.col("t"))).collect()]
     assert all(f is None or not any(v is not None for v in f) for f in found[:-1])
     assert (found[-1].rpm, found[-1].torque, found[-1].plant) == (5, None, "a")
+
+
+def test_fields_of_the_wrong_json_type_are_null(spark):
+    # Made-up payloads with one wrongly typed value after another.
+    texts = [
+        '{"plant": 5, "shift": true, "machine_id": {"a": 1}, "failure_type": [1], "product_type": "M"}',
+        '{"torque": "NaN", "air_temperature": "Infinity", "process_temperature": "300", "rpm": "5", "product_type": "M"}',
+        '{"torque": true, "air_temperature": [1], "tool_wear": 1.5, "machine_failure": false, "product_type": "M"}',
+    ]
+    for row in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_payload(F.col("t"))).collect():
+        assert {c: v for c, v in row[0].asDict().items() if v is not None} == {"product_type": "M"}
+
+
+def test_nan_is_written_bare(spark):
+    # A made-up plant name that looks like an encoded field must stay as it is.
+    name = '"torque":"NaN"'
+    event = {c: None for c in BRONZE.fieldNames()} | {"plant": name, "torque": math.nan, "air_temperature": -math.inf}
+    value = encode_events(spark.createDataFrame([event], BRONZE)).first().value
+    assert '"torque":NaN' in value and '"air_temperature":-Infinity' in value
+    assert json.loads(value)["plant"] == name
