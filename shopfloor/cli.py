@@ -6,23 +6,34 @@
     python -m shopfloor export   --gold PATH --out PATH [--tables a,b]
     python -m shopfloor run      gold.plant_performance --data-dir PATH [--out PATH] [--show N]
 
-``--kafka-servers`` with ``--kafka-topic`` (and optionally ``--kafka-user`` /
-``--kafka-password``) reads the topic from Kafka instead of an envelope folder.
-Without ``--every`` a stream processes what is available and stops.
+``--kafka-servers`` with ``--kafka-topic`` (and optionally ``--kafka-user``) reads
+the topic from Kafka instead of an envelope folder; the password comes from the
+environment variable SHOPFLOOR_KAFKA_PASSWORD, as arguments show in process lists.
+Without ``--every`` a stream processes what is available and stops. A
+micro-batch takes at most ``--max-files`` files or ``--max-offsets`` Kafka messages.
+``--format delta`` keeps the tables as Delta tables, and ``validate --strict``
+also rejects missing descriptions and unknown failure types.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
+from shopfloor.functions.labels import optional_rules, quality_rules
 from shopfloor.session import configure, configure_streaming
 from shopfloor.sources.topic import KafkaTopic
 
 
+PASSWORD_VARIABLE = "SHOPFLOOR_KAFKA_PASSWORD"
+MAX_FILES = 1000
+MAX_OFFSETS = 50_000_000
+
+
 def _trigger(every: str | None) -> dict:
     return {"processingTime": every} if every else {"availableNow": True}
 
@@ -36,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--kafka-servers")
     land.add_argument("--kafka-topic")
     land.add_argument("--kafka-user")
-    land.add_argument("--kafka-password")
+    land.add_argument("--max-offsets", type=int, default=MAX_OFFSETS, help="Kafka messages per micro-batch")
     land.add_argument("--bronze", required=True)
     land.add_argument("--checkpoint", required=True)
     land.add_argument("--every")
@@ -47,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     val.add_argument("--quarantine", required=True)
     val.add_argument("--checkpoint", required=True)
     val.add_argument("--every")
+    val.add_argument("--strict", action="store_true", help="also reject missing descriptions and unknown failure types")
 
     gold = sub.add_parser("gold", help="keep the gold tables current from the clean table")
     gold.add_argument("--silver", required=True)
@@ -55,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     gold.add_argument("--tables", help="comma-separated gold tables (all by default)")
     gold.add_argument("--every")
 
+    for stream in (land, val, gold):
+        stream.add_argument("--format", default="parquet", choices=("parquet", "delta"), help="format of the tables")
+        stream.add_argument("--max-files", type=int, default=MAX_FILES, help="files per micro-batch")
+
     export = sub.add_parser("export", help="export the stored gold snapshots to headed CSV folders")
     export.add_argument("--gold", required=True)
     export.add_argument("--out", required=True)
@@ -76,6 +92,13 @@ def job_function(name: str):
     return getattr(importlib.import_module(f"shopfloor.plans.{module}"), function)
 
 
+def kafka_topic(args: argparse.Namespace) -> KafkaTopic:
+    """The Kafka topic that the arguments name, with the password from the environment."""
+    return KafkaTopic(
+        args.kafka_servers, args.kafka_topic, args.kafka_user, os.environ.get(PASSWORD_VARIABLE), max_offsets_per_trigger=args.max_offsets
+    )
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"shopfloor-{args.command}").getOrCreate()
@@ -100,23 +123,27 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         from shopfloor.streaming.bronze import start_bronze_ingest
 
         if args.kafka_servers:
-            topic = KafkaTopic(args.kafka_servers, args.kafka_topic, args.kafka_user, args.kafka_password)
+            topic = kafka_topic(args)
         elif args.topic:
             topic = args.topic
         else:
             raise SystemExit("land needs --topic or --kafka-servers with --kafka-topic")
-        start_bronze_ingest(spark, topic, args.bronze, args.checkpoint, trigger).awaitTermination()
+        start_bronze_ingest(spark, topic, args.bronze, args.checkpoint, trigger, args.format, args.max_files).awaitTermination()
     elif args.command == "validate":
         from shopfloor.streaming.silver import start_validation
 
-        queries = start_validation(spark, args.bronze, args.silver, args.quarantine, args.checkpoint, trigger)
+        rules = quality_rules() + optional_rules() if args.strict else None
+        queries = start_validation(
+            spark, args.bronze, args.silver, args.quarantine, args.checkpoint, trigger, args.format, args.max_files, rules
+        )
         queries.await_termination()
     elif args.command == "gold":
         from shopfloor.streaming.gold import start_gold
-        from shopfloor.streaming.silver import clean_stream
+        from shopfloor.streaming.silver import stored_stream
 
         tables = set(args.tables.split(",")) if args.tables else None
-        refresh = start_gold(clean_stream(spark, args.silver), args.gold, args.checkpoint, tables, trigger)
+        clean = stored_stream(spark, args.silver, args.format, args.max_files)
+        refresh = start_gold(clean, args.gold, args.checkpoint, tables, trigger, args.format)
         if args.every:
             refresh.await_any_then_stop()
         else:

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions import mean2, percent2
+from shopfloor.functions import mean2, percent2, round_half_up
 from shopfloor.settings import FAILED, HEALTHY, PIPELINE_NAME, StatusThresholds
 
 # Relative standard deviation of the HyperLogLog++ sketches behind approximate
@@ -294,126 +294,70 @@ def oee(silver: DataFrame) -> DataFrame:
     return oee_view(plant_kpis(silver))
 
 
-# Grouped tables that can share one aggregate (the stream refresh and the CSV
-# export use it): dimension name and its key columns. The fleet has no key;
-# failures group failed rows by their type.
-DIMENSIONS = {
-    "plant": ("plant",),
-    "line": ("plant", "production_line"),
-    "shift": ("shift",),
-    "product": ("product_type",),
-    "fleet": (),
-    "failure": ("failure_type",),
-}
-_MEASURE_INPUTS = ("rpm", "torque", "tool_wear", "temperature_delta", "machine_failure")
-# Columns whose distinct values are estimated, fed only on the entries that report them.
-_SKETCHED = {"fleet": ("machine_id", "plant", "production_line"), "failure": ("machine_id",)}
-_SKETCH_SLOTS = ("sketch_machine", "sketch_plant", "sketch_line")
+# Cells that every grouped gold table but machine health adds up from. Their number depends on the
+# plants, lines and labels in use, not on the number of events.
+CELL_KEYS = ("plant", "production_line", "shift", "product_type", "failure_type", "machine_failure")
+AVERAGED = ("rpm", "torque", "tool_wear", "temperature_delta")
 
 
-def dimension_kpis(clean: DataFrame) -> DataFrame:
-    """Plant, line, shift, product, fleet and failure-type measures in one
-    aggregate keyed by (dimension, key1, key2).
+def event_cells(clean: DataFrame) -> DataFrame:
+    """Counts, sums and a sketch of the machines per combination of ``CELL_KEYS``.
 
-    Each clean row is fanned out once per dimension inside the scan (and into
-    the failure dimension only when it is a failure), so the input is read
-    once for eight gold tables. Distinct-count sketches get input only on the
-    fleet and failure entries; elsewhere their input is null and costs nothing.
+    One aggregate over the clean rows serves eight gold tables; the views in
+    ``CELL_VIEWS`` add up its few rows.
     """
-    entries = []
-    for dim, keys in DIMENSIONS.items():
-        k1 = (F.col(keys[0]) if keys else F.lit(None).cast("string")).alias("key1")
-        k2 = (F.col(keys[1]) if len(keys) > 1 else F.lit(None).cast("string")).alias("key2")
-        sketched = _SKETCHED.get(dim, ())
-        slots = [
-            (F.col(sketched[i]) if i < len(sketched) else F.lit(None).cast("string")).alias(slot)
-            for i, slot in enumerate(_SKETCH_SLOTS)
-        ]
-        # Only failures feed the failure dimension; other rows get no dimension
-        # there and are dropped right after the fan-out.
-        name = F.when(F.col("machine_failure") == 1, F.lit(dim)) if dim == "failure" else F.lit(dim)
-        entries.append(F.struct(name.alias("dimension"), k1, k2, *[F.col(c) for c in _MEASURE_INPUTS], *slots))
-    running = F.count_if(F.col("machine_failure") == 0)
-    return (
-        clean.select(F.inline(F.array(*entries)))
-        .filter(F.col("dimension").isNotNull())
-        .groupBy("dimension", "key1", "key2")
-        .agg(
-            rows().alias("production_count"),
-            failures().alias("failure_count"),
-            mean2("rpm").alias("avg_rpm"),
-            mean2("torque").alias("avg_torque"),
-            mean2("tool_wear").alias("avg_tool_wear"),
-            mean2("temperature_delta").alias("avg_temperature_delta"),
-            failure_rate().alias("failure_rate"),
-            running.alias("running_events"),
-            percent2(running, rows()).alias("availability"),
-            *[approx_distinct(slot).alias(slot) for slot in _SKETCH_SLOTS],
-        )
+    sums = [F.sum(F.col(c).cast("double")).alias(f"{c}_sum") for c in AVERAGED]
+    counts = [F.count(c).alias(f"{c}_count") for c in AVERAGED]
+    # Sketches skip empty text, and an empty machine id is a value, hence the prefix.
+    machines = F.hll_sketch_agg(F.concat(F.lit("m"), "machine_id")).alias("machines")
+    return clean.groupBy(*CELL_KEYS).agg(rows().alias("events"), *sums, *counts, machines)
+
+
+def add_up(cells: DataFrame, *keys: str) -> DataFrame:
+    """Every measure of the gold tables per ``keys``; without keys one row, also for no cells."""
+    running = F.sum(F.when(F.col("machine_failure") == 0, F.col("events")).otherwise(0))
+    means = [round_half_up(F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_count"))).alias(f"avg_{c}") for c in AVERAGED]
+    failed = F.sum(F.col("machine_failure") * F.col("events"))
+    events = F.coalesce(F.sum("events"), F.lit(0))
+    return cells.groupBy(*keys).agg(
+        events.alias("production_count"),
+        failed.alias("failure_count"),
+        *means,
+        percent2(failed, events).alias("failure_rate"),
+        running.alias("running_events"),
+        percent2(running, events).alias("availability"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("machines")), F.lit(0)).alias("machines"),
+        approx_distinct("plant").alias("plants"),
+        approx_distinct("production_line").alias("production_lines"),
     )
 
 
-def _dimension(dim: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
-    names = DIMENSIONS[dim]
-
-    def project(state: DataFrame) -> DataFrame:
-        renames = {"key1": names[0], **({"key2": names[1]} if len(names) > 1 else {})} if names else {}
-        return build(state.filter(F.col("dimension") == dim).withColumnsRenamed(renames))
-
-    return project
-
-
-def _columns(*cols: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda df: df.select(*cols)
-
-
-def _fleet_row(fleet: DataFrame) -> DataFrame:
-    """The fleet entry as one row in fleet_kpis's layout, also when the
-    aggregate has no fleet entry yet (counts 0, the rest null). There is at
-    most one fleet entry, so ``max`` just reads it."""
-    one = F.max
-    return fleet.agg(
-        F.coalesce(one("production_count"), F.lit(0)).cast("bigint").alias("total_production"),
-        F.coalesce(one("sketch_machine"), F.lit(0)).cast("bigint").alias("total_machines"),
-        F.coalesce(one("sketch_plant"), F.lit(0)).cast("bigint").alias("plants"),
-        F.coalesce(one("sketch_line"), F.lit(0)).cast("bigint").alias("production_lines"),
-        one("failure_count").alias("total_failures"),
-        one("avg_rpm").alias("avg_rpm"),
-        one("avg_torque").alias("avg_torque"),
-        one("avg_tool_wear").alias("avg_tool_wear"),
-        one("avg_temperature_delta").alias("avg_temperature_delta"),
-        one("failure_rate").alias("failure_rate"),
+def _fleet(cells: DataFrame) -> DataFrame:
+    return add_up(cells).withColumnsRenamed(
+        {"production_count": "total_production", "failure_count": "total_failures", "machines": "total_machines"}
     )
 
-# Gold tables as projections of the shared dimension aggregate.
-DIMENSION_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "plant_performance": _dimension("plant", plant_performance_view),
-    "oee": _dimension("plant", oee_view),
-    "production_line_performance": _dimension(
-        "line",
-        _columns("plant", "production_line", "production_count", "failure_count", "avg_rpm", "avg_torque",
-                 "avg_tool_wear", "failure_rate"),
+
+# Gold tables as views of the shared cells.
+CELL_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "plant_performance": lambda cells: plant_performance_view(add_up(cells, "plant")),
+    "oee": lambda cells: oee_view(add_up(cells, "plant")),
+    "production_line_performance": lambda cells: add_up(cells, "plant", "production_line").select(
+        "plant", "production_line", "production_count", "failure_count", "avg_rpm", "avg_torque", "avg_tool_wear", "failure_rate"
     ),
-    "shift_performance": _dimension(
-        "shift",
-        _columns("shift", "production_count", "failure_count", "avg_rpm", "avg_torque", "avg_tool_wear",
-                 "failure_rate"),
+    "shift_performance": lambda cells: add_up(cells, "shift").select(
+        "shift", "production_count", "failure_count", "avg_rpm", "avg_torque", "avg_tool_wear", "failure_rate"
     ),
-    "product_quality": _dimension(
-        "product",
-        _columns("product_type", "production_count", "failure_count", "avg_temperature_delta",
-                 "avg_tool_wear", "failure_rate"),
+    "product_quality": lambda cells: add_up(cells, "product_type").select(
+        "product_type", "production_count", "failure_count", "avg_temperature_delta", "avg_tool_wear", "failure_rate"
     ),
-    "failure_summary": _dimension(
-        "failure",
-        lambda df: df.select(
-            "failure_type",
-            F.col("production_count").alias("failure_count"),
-            F.col("sketch_machine").alias("machines_affected"),
-            "avg_tool_wear",
-            "avg_temperature_delta",
-        ),
+    "failure_summary": lambda cells: add_up(failed_rows(cells), "failure_type").select(
+        "failure_type",
+        F.col("production_count").alias("failure_count"),
+        F.col("machines").alias("machines_affected"),
+        "avg_tool_wear",
+        "avg_temperature_delta",
     ),
-    "executive_dashboard": _dimension("fleet", lambda df: executive_view(_fleet_row(df))),
-    "processing_metrics": _dimension("fleet", lambda df: processing_view(_fleet_row(df))),
+    "executive_dashboard": lambda cells: executive_view(_fleet(cells)),
+    "processing_metrics": lambda cells: processing_view(_fleet(cells)),
 }

@@ -33,23 +33,14 @@ def gold_schema(spark: SparkSession, table: str) -> StructType:
 def export_gold(spark: SparkSession, clean: DataFrame, folder: str, tables: list[str] | None = None) -> dict[str, str]:
     """Write each gold table to ``<folder>/<table>``, replacing earlier exports.
 
-    Tables that share the dimension aggregate (plant performance, OEE, the
-    failure summary and the fleet row) are projected from one pass over the
-    clean rows; its result has one row per group and is kept in memory for
-    the writes. Machine health needs its own pass."""
-    tables = tables or list(EXPORTED)
-    shared = [t for t in tables if t in kpis.DIMENSION_VIEWS]
-    state = kpis.dimension_kpis(clean).persist() if len(shared) > 1 else None
+    Every table reads only its own columns of the clean rows. To export tables
+    that the gold streams keep, use :func:`export_snapshots`, which reads no events.
+    """
     out = {}
-    try:
-        for table in tables:
-            frame = kpis.DIMENSION_VIEWS[table](state) if state is not None and table in shared else EXPORTED[table](clean)
-            path = f"{folder.rstrip('/')}/{table}"
-            export_csv(frame, path)
-            out[table] = path
-    finally:
-        if state is not None:
-            state.unpersist()
+    for table in tables or list(EXPORTED):
+        path = f"{folder.rstrip('/')}/{table}"
+        export_csv(EXPORTED[table](clean), path)
+        out[table] = path
     return out
 
 

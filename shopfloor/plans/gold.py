@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,26 +160,27 @@ COUNTED_TABLES = (
 )
 
 
-def gold_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each grouped gold table accounts for every clean row, null keys included.
-
-    The five tables are projections of the shared dimension aggregate, so every
-    branch below plans the same aggregate and Spark reuses its shuffle: the raw
-    table is read once. The expected total is the fleet row's count."""
-    state = kpis.dimension_kpis(clean_events(spark, data_dir))
-    expected = kpis.DIMENSION_VIEWS["executive_dashboard"](state).select("total_production").scalar()
-    parts = [
-        kpis.DIMENSION_VIEWS[name](state)
-        .agg(F.sum(col).cast("bigint").alias("production_total"))
-        .select(F.lit(name).alias("table_name"), "production_total")
-        for name, col in COUNTED_TABLES
+def totals_check(tables: dict[str, DataFrame], clean: DataFrame) -> DataFrame:
+    """Per grouped gold table whether its row counts add up to the rows of ``clean``, counted by themselves."""
+    expected = clean.agg(F.count(F.lit(1))).scalar()
+    totals = [
+        tables[name].agg(F.sum(counted).cast("bigint").alias("production_total")).select(F.lit(name).alias("table_name"), "production_total")
+        for name, counted in COUNTED_TABLES
     ]
-    totals = parts[0]
-    for part in parts[1:]:
-        totals = totals.unionByName(part)
-    return totals.select(
+    return reduce(DataFrame.unionByName, totals).select(
         "table_name",
         "production_total",
         expected.alias("expected"),
-        (F.coalesce(F.col("production_total"), F.lit(0)) == expected).alias("matches"),
+        (F.coalesce("production_total", F.lit(0)) == expected).alias("matches"),
     )
+
+
+def gold_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grouped gold table accounts for every clean row, null keys included.
+
+    The raw table is read twice: for the cells that all five tables add up,
+    and for the expected count.
+    """
+    clean = clean_events(spark, data_dir)
+    cells = kpis.event_cells(clean)
+    return totals_check({name: kpis.CELL_VIEWS[name](cells) for name, _ in COUNTED_TABLES}, clean)

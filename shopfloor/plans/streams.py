@@ -29,7 +29,7 @@ from shopfloor.streaming.gold import (
     start_gold,
     start_group,
 )
-from shopfloor.streaming.silver import clean_stream, raw_stream, start_validation
+from shopfloor.streaming.silver import clean_stream, raw_stream, start_validation, stored_stream
 
 
 # Files per micro-batch when a stream catches up on a large table, so each
@@ -155,7 +155,7 @@ def end_to_end_plant_kpis(spark: SparkSession, data_dir: str, run_dir: str | Non
     run = _run(spark, "end_to_end_plant_kpis", run_dir)
     bronze = land_topic(spark, table_path(data_dir, MESSAGES), run)
     silver, _ = validate(spark, bronze, run)
-    clean = clean_stream(spark, silver, max_files_per_trigger=BATCH_FILES)
+    clean = stored_stream(spark, silver, max_files_per_trigger=BATCH_FILES)
     start_group(clean, _group("plant_performance"), f"{run}/gold", f"{run}/_checkpoints/gold", {"plant_performance"}).awaitTermination()
     return read_snapshot(spark, f"{run}/gold/plant_performance")
 
@@ -169,7 +169,7 @@ def gold_kpi_refresh(spark: SparkSession, data_dir: str, run_dir: str | None = N
     """
     run = _run(spark, "gold_kpi_refresh", run_dir)
     silver, _ = validate(spark, table_path(data_dir, RAW_EVENTS), run)
-    clean = clean_stream(spark, silver, max_files_per_trigger=BATCH_FILES)
+    clean = stored_stream(spark, silver, max_files_per_trigger=BATCH_FILES)
     start_gold(clean, f"{run}/gold", f"{run}/_checkpoints/gold").await_termination()
     parts = []
     for table in GOLD_TABLES:

@@ -19,6 +19,11 @@ PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
+# Groups with sketches that one task aggregates by hash before it turns to sorting.
+SKETCH_GROUPS_KEY = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+SKETCH_GROUPS = 8192
+
+
 def configure_streaming(spark: SparkSession) -> SparkSession:
     """UTC, plus the RocksDB state store unless the session already chose a provider.
 
@@ -29,6 +34,8 @@ def configure_streaming(spark: SparkSession) -> SparkSession:
     keep it.
     """
     configure(spark)
+    if spark.conf.get(SKETCH_GROUPS_KEY) == "128":  # Spark's default
+        spark.conf.set(SKETCH_GROUPS_KEY, str(SKETCH_GROUPS))
     if spark.conf.get(PROVIDER_KEY, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
         spark.conf.set(PROVIDER_KEY, ROCKSDB_PROVIDER)
         if spark.conf.get(CHANGELOG_KEY, None) in (None, "false"):

@@ -23,6 +23,7 @@ class KafkaTopic:
     username: str | None = None
     password: str | None = None
     starting_offsets: str = "earliest"
+    max_offsets_per_trigger: int | None = None
 
     def options(self) -> dict[str, str]:
         opts = {"kafka.bootstrap.servers": self.bootstrap_servers}
@@ -43,11 +44,16 @@ class KafkaTopic:
     def reader_options(self) -> dict[str, str]:
         return {**self.options(), "subscribe": self.topic, "startingOffsets": self.starting_offsets}
 
+    def stream_options(self) -> dict[str, str]:
+        """Reader options with the limit on messages per micro-batch, if there is one."""
+        limit = {} if self.max_offsets_per_trigger is None else {"maxOffsetsPerTrigger": str(self.max_offsets_per_trigger)}
+        return {**self.reader_options(), **limit}
+
 
 def read_topic_stream(spark: SparkSession, source: str | KafkaTopic, max_files_per_trigger: int | None = None) -> DataFrame:
     """Follow the topic from its earliest message."""
     if isinstance(source, KafkaTopic):
-        return spark.readStream.format("kafka").options(**source.reader_options()).load()
+        return spark.readStream.format("kafka").options(**source.stream_options()).load()
     return stream_table(spark, source, ENVELOPE, max_files_per_trigger=max_files_per_trigger)
 
 

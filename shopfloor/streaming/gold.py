@@ -1,8 +1,8 @@
 """Keep the gold tables current from a stream of clean rows.
 
 Tables share streaming aggregates, and therefore state stores and scans of
-the input. The full refresh (:func:`start_gold`) runs two: the dimension
-aggregate behind the plant, line, shift, product, failure-type and fleet
+the input. The full refresh (:func:`start_gold`) runs two: the event cells
+behind the plant, line, shift, product, failure-type and fleet
 tables, and machine health with its watch list. Jobs that keep a single table
 use the smaller groups in ``SNAPSHOT_GROUPS``. Each aggregate runs in complete
 mode and rewrites its snapshot tables after every micro-batch; the two
@@ -64,7 +64,7 @@ def cardinality_view(state: DataFrame) -> DataFrame:
     )
 
 
-DIMENSION_GROUP = SnapshotGroup("dimensions", kpis.dimension_kpis, dict(kpis.DIMENSION_VIEWS))
+CELL_GROUP = SnapshotGroup("cells", kpis.event_cells, dict(kpis.CELL_VIEWS))
 
 SNAPSHOT_GROUPS = (
     SnapshotGroup(
@@ -89,9 +89,9 @@ SNAPSHOT_GROUPS = (
 )
 QUALITY_MONITOR = SnapshotGroup("quality", rejected_counts, {"quality_reason_counts": _same})
 CARDINALITIES = SnapshotGroup("cardinalities", cardinality_state, {"exact_cardinalities": cardinality_view})
-# Groups the full refresh runs: eight tables share the dimension aggregate;
+# Groups the full refresh runs: eight tables add up the shared cells;
 # machine health (sort-based, per machine) keeps its own.
-REFRESH_GROUPS = (DIMENSION_GROUP,) + tuple(g for g in SNAPSHOT_GROUPS if g.name == "machines")
+REFRESH_GROUPS = (CELL_GROUP,) + tuple(g for g in SNAPSHOT_GROUPS if g.name == "machines")
 
 LOG_TABLES: dict[str, Projection] = {
     "ml_feature_store": kpis.ml_feature_store,

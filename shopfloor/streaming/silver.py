@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shopfloor.functions.labels import Rule
 from shopfloor.operators.enrich import enrich
 from shopfloor.operators.quality import quarantined_rows, valid_rows
-from shopfloor.schema import BRONZE, QUARANTINE_COLUMNS, SILVER_COLUMNS
+from shopfloor.schema import BRONZE, QUARANTINE_COLUMNS, SILVER, SILVER_COLUMNS
 from shopfloor.session import configure
 from shopfloor.sources.tables import append_stream, stream_table
 
@@ -39,6 +40,12 @@ def clean_stream(spark: SparkSession, bronze_path: str, fmt: str = "parquet", ma
     return enrich(valid_rows(raw_stream(spark, bronze_path, fmt, max_files_per_trigger))).select(*SILVER_COLUMNS)
 
 
+def stored_stream(spark: SparkSession, silver_path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the clean table that :func:`start_validation` writes, as it is stored."""
+    configure(spark)
+    return stream_table(spark, silver_path, SILVER, fmt, max_files_per_trigger)
+
+
 def start_validation(
     spark: SparkSession,
     bronze_path: str,
@@ -48,14 +55,16 @@ def start_validation(
     trigger: dict | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    rules: list[Rule] | None = None,
 ) -> ValidationQueries:
     """Two append queries over the raw table, each with its own checkpoint:
     valid rows, enriched, to the clean table; rule breakers, labelled, to the
     quarantine. The rules partition the input, so each row reaches exactly one
-    output, and each output commits exactly once across restarts."""
+    output, and each output commits exactly once across restarts. ``rules``
+    replaces the usual quality rules."""
     raw = raw_stream(spark, bronze_path, fmt, max_files_per_trigger)
     silver_q = append_stream(
-        enrich(valid_rows(raw)).select(*SILVER_COLUMNS),
+        enrich(valid_rows(raw, rules)).select(*SILVER_COLUMNS),
         silver_path,
         f"{checkpoint_root}/silver",
         fmt,
@@ -63,7 +72,7 @@ def start_validation(
         "silver_validation",
     )
     quarantine_q = append_stream(
-        quarantined_rows(raw).select(*QUARANTINE_COLUMNS),
+        quarantined_rows(raw, rules).select(*QUARANTINE_COLUMNS),
         quarantine_path,
         f"{checkpoint_root}/quarantine",
         fmt,

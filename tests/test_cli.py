@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from shopfloor.cli import main
+from shopfloor.cli import PASSWORD_VARIABLE, _parser, kafka_topic, main
 from shopfloor.sources.snapshots import read_snapshot
 
 
@@ -41,3 +41,28 @@ def test_validation_queries_stop(spark, odd, scratch):
     queries.quarantine.processAllAvailable()
     queries.stop()
     assert not queries.silver.isActive and not queries.quarantine.isActive
+
+
+def test_strict_validation_rejects_more(spark, odd, scratch):
+    raw = os.path.join(odd, "machine_events.parquet")
+    for name, extra in (("usual", []), ("strict", ["--strict", "--max-files", "1"])):
+        assert main(["validate", "--bronze", raw, "--silver", f"{scratch}/{name}/s", "--quarantine", f"{scratch}/{name}/q",
+                     "--checkpoint", f"{scratch}/{name}/ck", *extra], spark) == 0
+    usual, strict = (spark.read.parquet(f"{scratch}/{name}/s") for name in ("usual", "strict"))
+    assert 0 < strict.count() < usual.count()
+    assert strict.where("plant IS NULL OR shift IS NULL").count() == 0
+    reasons = {r[0] for r in spark.read.parquet(f"{scratch}/strict/q").select("quality_reason").distinct().collect()}
+    assert {"Missing Values", "Unknown Failure Type"} <= reasons
+
+
+def test_kafka_password_comes_from_the_environment(monkeypatch):
+    monkeypatch.setenv(PASSWORD_VARIABLE, "made-up-password")
+    args = ["land", "--kafka-servers", "b:1", "--kafka-topic", "t", "--kafka-user", "u", "--max-offsets", "7", "--bronze", "b", "--checkpoint", "c"]
+    options = kafka_topic(_parser().parse_args(args)).stream_options()
+    assert 'password="made-up-password"' in options["kafka.sasl.jaas.config"]
+    assert options["maxOffsetsPerTrigger"] == "7"
+
+
+def test_streams_take_the_table_format():
+    args = ["gold", "--silver", "s", "--gold", "g", "--checkpoint", "c", "--format", "delta"]
+    assert _parser().parse_args(args).format == "delta"

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from shopfloor.operators import kpis
 from shopfloor.plans import gold
+from shopfloor.plans.layers import clean_events
 
 
 def plan_text(df) -> str:
@@ -28,21 +30,28 @@ def test_kpi_plans(spark, sf01, name):
     assert "work_center" not in scan and "operator_id" not in scan
 
 
-def test_shared_dimension_aggregate_has_one_shuffle(spark, sf01):
-    from shopfloor.operators import kpis
-    from shopfloor.plans.layers import clean_events
-
+def static_plan(spark, build):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        text = plan_text(kpis.dimension_kpis(clean_events(spark, sf01)))
+        return plan_text(build())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_event_cells_have_one_shuffle_and_copy_no_row(spark, sf01):
+    text = static_plan(spark, lambda: kpis.event_cells(clean_events(spark, sf01)))
     assert text.count("Exchange") == 1
-    assert "partial_count" in text and "EvalPython" not in text
+    assert "partial_count" in text and "EvalPython" not in text and "Generate" not in text
+
+
+def test_totals_check_reads_raw_table_twice(spark, sf01):
+    text = static_plan(spark, lambda: gold.gold_totals_check(spark, sf01))
+    assert text.count("FileScan parquet") == 2
 
 
-def test_totals_check_reads_raw_table_once(spark, sf01):
-    df = gold.gold_totals_check(spark, sf01)
-    assert all(r.matches for r in df.collect())
-    final = plan_text(df).split("== Initial Plan ==")[0]
-    assert final.count("FileScan parquet") == 1
+def test_totals_check_notices_a_missing_group(spark, odd):
+    clean = clean_events(spark, odd)
+    tables = {name: kpis.CELL_VIEWS[name](kpis.event_cells(clean)) for name, _ in gold.COUNTED_TABLES}
+    assert all(r.matches for r in gold.totals_check(tables, clean).collect())
+    tables["shift_performance"] = tables["shift_performance"].where("shift IS NOT NULL")
+    assert {r.table_name for r in gold.totals_check(tables, clean).collect() if not r.matches} == {"shift_performance"}
