@@ -6,7 +6,9 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from shopfloor.schema import SENSOR_CSV_HEADERS
 from shopfloor.sources.csv import export_csv, load_csv, read_sensor_csv
 
 
@@ -109,3 +111,21 @@ def test_sensor_csv_header_with_bom_and_spaces(spark, scratch):
         f.write(header + "\n" + row + "\n")
     got = read_sensor_csv(spark, path).first()
     assert (got.udi, got.product_id, got.rotational_speed_rpm, got.torque_nm) == (1, "M14860", 1551, 42.8)
+
+
+def test_a_large_sensor_file_is_read_by_several_tasks(spark, sf01, scratch):
+    sensor = spark.read.parquet(os.path.join(sf01, "sensor_readings.parquet"))
+    renamed = sensor.select(*[F.col(name).alias(header) for header, name in SENSOR_CSV_HEADERS.items()])
+    renamed.coalesce(1).write.option("header", "true").csv(f"{scratch}/sensor")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = read_sensor_csv(spark, f"{scratch}/sensor")
+        assert back.rdd.getNumPartitions() > 1
+        assert same_rows(back, sensor.select(*back.columns))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
