@@ -39,7 +39,7 @@ def _trigger(every: str | None) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    p = argparse.ArgumentParser(prog="shopfloor", description="Factory telemetry jobs on Spark.")
+    p = argparse.ArgumentParser(prog="shopfloor", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = p.add_subparsers(dest="command", required=True)
 
     land = sub.add_parser("land", help="land the topic in the raw event table")
