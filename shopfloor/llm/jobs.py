@@ -52,9 +52,10 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens under a unigram model of the vocabulary."""
-    docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", token_counts.token_count(F.col("text"), bpe.read_vocabulary()).alias("n_tokens"))
+    """Each document's number of tokens under a unigram model of all documents."""
+    docs, vocabulary = read_table(spark, data_dir, "documents"), bpe.read_vocabulary()
+    chances = token_counts.log_chances(docs, vocabulary)
+    return docs.select("doc_id", token_counts.token_count(F.col("text"), vocabulary, chances).alias("n_tokens"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

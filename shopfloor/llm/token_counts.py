@@ -1,6 +1,7 @@
 """Token counts of texts under a unigram model, without listing the tokens.
 
-A pre-token is cut so that the product of its tokens' chances is highest. The
+A token's chance is how often byte-pair encoding yields it over all texts. A
+pre-token is cut so that the product of its tokens' chances is highest. The
 distinct pre-tokens of a batch form a trie, walked in sorted order: the best score and its
 count up to a byte are computed once for all pre-tokens that share the prefix.
 """
@@ -9,45 +10,87 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.bpe import encoder
 
 
+def log_chances(docs: DataFrame, vocabulary: bytes, text: str = "text") -> bytes:
+    """Log chance of each token by its rank, as packed doubles, from the tokens of all texts.
+
+    Each distinct pre-token is encoded once, and at most one row per token reaches the
+    driver. Every token counts once more than it occurs, so that none is impossible.
+    """
+
+    def pretokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = encoder(vocabulary).split
+        for batch in batches:
+            found = Counter()
+            for one in batch.column(0):
+                found.update(split(one.as_py() or ""))
+            yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["pretoken", "n"])
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = encoder(vocabulary)
+        for batch in batches:
+            packed = [run[p] for p in batch.column(0).to_pylist()]
+            run.clear()
+            ids, places = np.unique(np.frombuffer(b"".join(packed), "<u4"), return_inverse=True)
+            totals = np.zeros(len(ids), np.int64)
+            np.add.at(totals, places, np.repeat(batch.column(1).to_numpy(), [len(p) // 4 for p in packed]))
+            yield pa.record_batch([pa.array(ids.astype(np.int64)), pa.array(totals)], ["id", "n"])
+
+    distinct = docs.select(text).mapInArrow(pretokens, "pretoken string, n long").groupBy("pretoken").agg(F.sum("n").alias("n"))
+    rows = distinct.mapInArrow(tokens, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    counts = np.ones(len(encoder(vocabulary).words))
+    for row in rows:
+        counts[row["id"]] += row["n"]
+    return np.log(counts / counts.sum()).tobytes()
+
+
 @lru_cache(maxsize=2)
-def _scores(vocabulary: bytes) -> tuple[dict[bytes, float], int]:
-    """Log chance of each token, up to a constant, and the longest token: chances fall as 1 / (rank + 2)."""
-    scores = {token: -math.log(rank + 2) for rank, token in enumerate(encoder(vocabulary).words)}
-    return scores, max(map(len, scores))
+def _scores(vocabulary: bytes, chances: bytes) -> dict[bytes, float]:
+    """Log chance of each token, and minus infinity for each other string of bytes that a token ends with."""
+    tokens = {token: chance for token, chance in zip(encoder(vocabulary).words, np.frombuffer(chances).tolist()) if token}
+    return dict.fromkeys((token[at:] for token in tokens for at in range(1, len(token))), -math.inf) | tokens
 
 
-def counts_by_trie(pretokens: list[bytes], scores: dict[bytes, float], longest: int) -> dict[bytes, int]:
+def counts_by_trie(pretokens: Iterable[str], scores: dict[bytes, float]) -> dict[str, int]:
     """Tokens in the likeliest cut of each distinct pre-token; fewer tokens win a tie."""
-    found, path, forward = {}, b"", [(0.0, 0)]
-    for word in sorted(set(pretokens)):
+    found, path, best, counts = {}, b"", [0.0], [0]
+    for word, pretoken in sorted((p.encode(), p) for p in set(pretokens)):
         shared = 0
         while shared < min(len(word), len(path)) and word[shared] == path[shared]:
             shared += 1
-        del forward[shared + 1 :]
+        del best[shared + 1 :], counts[shared + 1 :]
         for end in range(shared + 1, len(word) + 1):
-            cuts = ((forward[at], scores.get(word[at:end])) for at in range(max(0, end - longest), end))
-            forward.append(max((before[0] + score, before[1] - 1) for before, score in cuts if score is not None))
-        path, found[word] = word, -forward[-1][1]
+            highest, fewest = -math.inf, 0
+            for at in range(end - 1, -1, -1):
+                if (score := scores.get(word[at:end])) is None:
+                    break
+                score += best[at]
+                if score > highest or score == highest and counts[at] < fewest:
+                    highest, fewest = score, counts[at]
+            best.append(highest)
+            counts.append(fewest + 1)
+        path, found[pretoken] = word, counts[-1]
     return found
 
 
-def token_count(text: Column, vocabulary: bytes) -> Column:
-    """Number of tokens of a whole text; 0 for a null or empty one."""
+def token_count(text: Column, vocabulary: bytes, chances: bytes) -> Column:
+    """Number of tokens of a whole text under ``log_chances``; 0 for a null or empty one."""
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         split = encoder(vocabulary).split
-        words = [Counter(split(t or "")) for t in texts.to_pylist()]
-        counts = counts_by_trie([w.encode() for own in words for w in own], *_scores(vocabulary))
-        return pa.array([sum(n * counts[w.encode()] for w, n in own.items()) for own in words], pa.int64())
+        words = [Counter(split(t.as_py() or "")) for t in texts]
+        counts = counts_by_trie(set().union(*words), _scores(vocabulary, chances))
+        return pa.array([sum(n * counts[w] for w, n in own.items()) for own in words], pa.int64())
 
     return count(text)
