@@ -9,6 +9,8 @@ vectors can still be among the best; those are scored exactly.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,19 +23,21 @@ QUERY_ROWS = 4096
 SCORED_AT_ONCE = 256
 #: Scoring stops when at most this share of the vectors can still be among the best.
 FEW = 0.02
-#: Integer components up to here keep every sum exact in double precision.
-LARGEST = 1 << 20
+#: Integer components are smaller than this, so that the difference of two fits 64 bits.
+LARGEST = 1 << 62
 
 
 def whole_numbers(vector: Column, scale: float) -> Column:
     """floor(scale * x) of every component, as integers; null for a vector that takes no part.
 
-    That is a null vector, or one with a null or non-finite component or one
-    beyond LARGEST after scaling.
+    That is a null vector, or one with a null or non-finite component. A finite
+    component of LARGEST or more after scaling is an error.
     """
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    fits = F.forall(scaled, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < LARGEST))
-    return F.when(fits, F.transform(scaled, lambda x: F.floor(x).cast("int")))
+    fits = F.forall(scaled, lambda x: F.abs(x) < float(LARGEST))
+    too_large = F.raise_error(F.lit(f"A vector has a component of {LARGEST / scale:g} or more, too large for an exact score"))
+    return F.when(finite & fits, F.transform(scaled, lambda x: F.floor(x).cast("long"))).when(finite, too_large)
 
 
 def top_k(table: DataFrame, is_query: Column, key: str = "vec_id", vector: str = "embedding", k: int = 20, scale: float = 64.0) -> DataFrame:
@@ -41,6 +45,7 @@ def top_k(table: DataFrame, is_query: Column, key: str = "vec_id", vector: str =
 
     Returns query_id, rank from 1, the found row's key and score; ties go to the smaller key.
     Rows without a key take no part; a shorter vector counts as followed by zeros.
+    A score among the best that doesn't fit 64 bits is an error.
 
     Queries and vectors meet in blocks of bounded size, one pair of blocks in a
     task. Each pair returns its k best, of which Spark keeps the best k per query.
@@ -89,12 +94,22 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
         possible = _possible(part, impacts, highest, [own.get(i) for i in part_ids.tolist()], k)
         for query, query_id, members in zip(part, part_ids, possible):
             members = np.flatnonzero(members)
-            scores = points[members] @ query
-            first = np.lexsort((ids[members], -scores))[:k]
-            out.append((np.full(len(first), query_id), ids[members[first]], scores[first]))
+            scores, first = _first(points[members], query, ids[members], k)
+            out.append((np.full(len(first), query_id), ids[members[first]], scores))
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def _first(points: np.ndarray, query: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exact scores and places of the k best points; sums that may not fit 64 bits are taken over Python's integers."""
+    if np.abs(points).max(initial=0) * np.abs(query.astype(np.float64)).sum() < 2.0**62:
+        scores = points @ query
+        first = np.lexsort((ids, -scores))[:k]
+    else:
+        scores = points.astype(object) @ query.astype(object)
+        first = np.array(sorted(range(len(ids)), key=lambda i: (-scores[i], ids[i]))[:k], np.int64)
+    return scores[first].astype(np.int64), first
+
+
 def _possible(queries: np.ndarray, impacts: np.ndarray, highest: int, own: list[int | None], k: int) -> np.ndarray:
     """Which points can be among each query's k best, by scoring segments until few can."""
     weights = queries.astype(np.float64)
@@ -103,13 +118,16 @@ def _possible(queries: np.ndarray, impacts: np.ndarray, highest: int, own: list[
     if itself:
         scores[tuple(zip(*itself))] = -np.inf
     possible = scores > -np.inf
+    # Below 2^53 every sum is exact; above, rounding may move a score by this much at most.
+    reach = np.abs(weights).sum(axis=1) * 2.0 ** (highest + 1)
+    rounding = np.where(reach < 2.0**53, 0.0, reach * (impacts.shape[1] + highest + 8) * 2.0**-50)
     for digit in range(highest, -1, -1):
         segments = ((impacts >> digit) & 1).astype(np.float64)
         scores += (weights * (1 << digit)) @ segments.T
         if len(impacts) > k:
             open_ = np.abs(weights).sum(axis=1) * ((1 << digit) - 1)
             kth = np.partition(scores, -k, axis=1)[:, -k]
-            possible = (scores >= (kth - open_)[:, None]) & (scores > -np.inf)
+            possible = (scores >= (kth - open_ - rounding)[:, None]) & (scores > -np.inf)
         if possible.mean() <= FEW:
             break
     return possible

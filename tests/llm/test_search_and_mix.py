@@ -31,6 +31,28 @@ def test_top_k_of_few_rows(spark):
     assert topk.top_k(table.where("vec_id = 1"), asks).count() == 0
 
 
+@pytest.mark.parametrize("size", [20_000.0, 5e6])
+def test_top_k_keeps_large_components(spark, size):
+    points = np.random.default_rng(3).standard_normal((200, 8))
+    points[::7] *= size
+    points[5] = points[7]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    whole = [[int(x) for x in np.floor(64 * p)] for p in points]
+    score = lambda a, b: sum(x * y for x, y in zip(whole[a], whole[b]))
+    expected = set()
+    for q in range(0, 200, 20):
+        best = sorted((-score(q, i), i) for i in range(200) if i != q)[:7]
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in topk.top_k(table, F.col("vec_id") % 20 == 0, k=7).collect()} == expected
+
+
+def test_top_k_refuses_what_has_no_exact_score(spark):
+    for large in (1e300, 1e9):
+        table = spark.createDataFrame([(0, [large]), (1, [large])], "vec_id long, embedding array<double>")
+        with pytest.raises(Exception, match="too large"):
+            topk.top_k(table, F.col("vec_id") % 20 == 0).collect()
+
+
 def plain_targets(sizes):
     """Shares by weight, with what is over a source's limit shared again until nothing is."""
     weights = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
