@@ -34,8 +34,8 @@ FORMS = (
     Form("access", "AKIA[A-Z0-9]{16}", "AKIA[A-Z0-9]+", 0, 20),
     Form("hex", "[0-9a-f]{24}", "[0-9a-f]{24,}", 0, 24),
 )
-#: Long strings that hold a letter and a digit; the models decide which are secrets.
-_STRING = "(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: Long strings that hold a letter and a digit, or only letters; the models decide which are secrets.
+_STRING = "(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}|[A-Za-z]{20,}+(?![0-9+/_-]))"
 RANDOM = Form("random", _STRING, _STRING, 0, 20)
 KINDS = [form.kind for form in (*FORMS, RANDOM)]
 
@@ -77,8 +77,10 @@ def _running_sums(numbers: Column, stretch: int = 128) -> Column:
 
 
 def _is_secret(part: Column, form: Form, model: RandomnessModel) -> Column:
+    """Letters alone are judged in lower case, as the capitals within a name like ``customerAccountNumber`` look random."""
     long_enough = F.coalesce(F.length(part["counted"]) >= form.least, F.lit(False))
-    return long_enough & (log_likelihood_ratio(part["match"], model) >= LEAST_RATIO * (F.length(part["match"]) - 1)) if form is RANDOM else long_enough
+    judged = F.when(part["match"].rlike("[0-9]"), part["match"]).otherwise(F.lower(part["match"]))
+    return long_enough & (log_likelihood_ratio(judged, model) >= LEAST_RATIO * (F.length(part["match"]) - 1)) if form is RANDOM else long_enough
 
 
 def with_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text", into: str = "secrets") -> DataFrame:
