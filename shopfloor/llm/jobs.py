@@ -1,15 +1,31 @@
 """Jobs of (spark, data_dir) that apply the operators to the corpus tables.
 
 ``data_dir`` holds documents (doc_id, text, lang, source, n_chars), labels
-(doc_id, quality), embeddings (vec_id, embedding, label) and pages (page_id, url, html).
+(doc_id, quality, toxic), embeddings (vec_id, embedding, label) and pages (page_id, url, html).
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import bpe, licenses, mixing, quality, secret_scan, simhash, token_counts, topk, vectors, warc
+from shopfloor.llm import (
+    bpe,
+    filter_audit,
+    licenses,
+    merkle,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    topk,
+    toxicity,
+    vectors,
+    warc,
+)
 from shopfloor.llm.tables import read_table
 from shopfloor.session import new_run_dir
 
@@ -91,3 +107,36 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(fixed), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's leaf in a Merkle tree of all, and whether the document as it is shown still proves the root.
+
+    One document in five, by the CRC-32 of its doc_id, is shown with its text in lower case,
+    as a test that the manifest finds changed texts.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    leaf = lambda text: merkle.digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select("doc_id", "source", leaf(F.col("text")).alias("leaf"), F.when(changed, leaf(lowered)).alias("shown"))
+    proven = merkle.with_proofs(leaves, "doc_id", "source", "leaf")
+    return proven.select(
+        "row.doc_id", "row.leaf", "subroot", "root",
+        F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        merkle.folded(F.coalesce("row.shown", "row.leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, by a model that has not seen the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text filter removes from each source, in every order of applying the filters."""
+    counts = filter_audit.mask_counts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return filter_audit.audit(counts)
