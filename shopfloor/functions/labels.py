@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField
 
+from shopfloor.schema import EVENT_FIELDS
 from shopfloor.settings import (
     FAILED,
     FAILURE_FLAGS,
@@ -45,15 +48,20 @@ def quality_rules(t: QualityThresholds = QualityThresholds()) -> list[Rule]:
 KNOWN_FAILURE_TYPES = tuple(label for _, label in FAILURE_FLAGS) + (NO_FAILURE,)
 
 
-def optional_rules(
-    required: tuple[str, ...] = ("plant", "production_line", "shift", "product_type"),
-    known_failure_types: tuple[str, ...] = KNOWN_FAILURE_TYPES,
-) -> list[Rule]:
-    """Two stricter checks, off by default; append them to :func:`quality_rules`
-    to quarantine rows with a missing descriptive field or an unknown failure type."""
+def optional_rules() -> list[Rule]:
+    """Two stricter checks, off by default; append them to :func:`quality_rules`.
+
+    They reject rows with any event field missing (null, or NaN in a measurement)
+    and rows whose failure type is not exactly one of KNOWN_FAILURE_TYPES.
+    """
+
+    def missing(field: StructField) -> Column:
+        value = F.col(field.name)
+        return value.isNull() | F.isnan(value) if isinstance(field.dataType, DoubleType) else value.isNull()
+
     return [
-        ("Missing Values", lambda: F.greatest(*[F.col(c).isNull() for c in required])),
-        ("Unknown Failure Type", lambda: ~F.col("failure_type").isin(*known_failure_types)),
+        ("Missing Value", lambda: reduce(Column.__or__, map(missing, EVENT_FIELDS))),
+        ("Unknown Failure Type", lambda: ~F.col("failure_type").isin(*KNOWN_FAILURE_TYPES)),
     ]
 
 

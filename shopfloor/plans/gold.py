@@ -149,6 +149,21 @@ def line_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.failure_trend(clean_events(spark, data_dir))
 
 
+def tool_life_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tool that a machine used, how worn it was when changed and how often it failed."""
+    return timeline.tool_cycles(clean_events(spark, data_dir))
+
+
+def time_to_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading labelled with its machine's next failure, to train models that predict it."""
+    return timeline.time_to_failure(clean_events(spark, data_dir))
+
+
+def newly_failing_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week, machines that began to fail and machines that recovered, to see whether failures spread."""
+    return timeline.newly_failing(clean_events(spark, data_dir))
+
+
 # Grouped tables whose output counts must add up to the number of clean rows,
 # with the column holding each group's row count.
 COUNTED_TABLES = (

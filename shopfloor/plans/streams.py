@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.functions.labels import Rule, optional_rules, quality_rules
 from shopfloor.plans.layers import MESSAGES, RAW_EVENTS
 from shopfloor.schema import BRONZE, QUARANTINE, SILVER
 from shopfloor.session import configure_streaming, new_run_dir
@@ -51,11 +52,13 @@ def land_topic(spark: SparkSession, topic: str, run: str, trigger: dict | None =
     return bronze
 
 
-def validate(spark: SparkSession, bronze: str, run: str, trigger: dict | None = None) -> tuple[str, str]:
+def validate(
+    spark: SparkSession, bronze: str, run: str, trigger: dict | None = None, rules: list[Rule] | None = None, batch_files: int = BATCH_FILES
+) -> tuple[str, str]:
     """Validate ``bronze`` into ``<run>/silver`` and ``<run>/quarantine``."""
     silver, quarantine = f"{run}/silver", f"{run}/quarantine"
     start_validation(
-        spark, bronze, silver, quarantine, f"{run}/_checkpoints", trigger, max_files_per_trigger=BATCH_FILES
+        spark, bronze, silver, quarantine, f"{run}/_checkpoints", trigger, max_files_per_trigger=batch_files, rules=rules
     ).await_termination()
     return silver, quarantine
 
@@ -81,6 +84,14 @@ def quarantine_split(spark: SparkSession, data_dir: str, run_dir: str | None = N
     return read_table(spark, quarantine, schema=QUARANTINE)
 
 
+def strict_validation(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Validate the raw table with the two optional rules as well; returns the raw rows of both tables with their reasons."""
+    run = _run(spark, "strict_validation", run_dir)
+    silver, quarantine = validate(spark, table_path(data_dir, RAW_EVENTS), run, rules=quality_rules() + optional_rules())
+    clean = read_table(spark, silver, schema=SILVER).select(*QUARANTINE.fieldNames())
+    return clean.unionByName(read_table(spark, quarantine, schema=QUARANTINE))
+
+
 def _group(name: str):
     return next(g for g in SNAPSHOT_GROUPS if name in g.tables)
 

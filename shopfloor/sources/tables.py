@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shopfloor.session import new_run_dir
 from shopfloor.sources import fs
 
 
@@ -77,3 +78,14 @@ def append_stream(
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "append") -> None:
     """Batch write of a table."""
     df.write.format(fmt).mode(mode).save(path)
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared root and read back.
+
+    For a table that a job reads several times: it is computed once, and a lost
+    executor costs only the tasks that it ran.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    write_table(df, path)
+    return read_table(df.sparkSession, path, schema=df.schema)

@@ -52,7 +52,7 @@ def test_strict_validation_rejects_more(spark, odd, scratch):
     assert 0 < strict.count() < usual.count()
     assert strict.where("plant IS NULL OR shift IS NULL").count() == 0
     reasons = {r[0] for r in spark.read.parquet(f"{scratch}/strict/q").select("quality_reason").distinct().collect()}
-    assert {"Missing Values", "Unknown Failure Type"} <= reasons
+    assert {"Missing Value", "Unknown Failure Type"} <= reasons
 
 
 def test_kafka_password_comes_from_the_environment(monkeypatch):

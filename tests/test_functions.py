@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import datetime as dt
 import itertools
 
@@ -165,8 +167,8 @@ def test_failure_flags_all_combinations(spark):
 def test_optional_rules_are_off_by_default(spark):
     from shopfloor.functions.labels import optional_rules, quality_rules
 
-    df = rows_df(spark, [{"plant": None}, {"failure_type": "Other"}, {"failure_type": None}, {}])
-    assert add_quality_reason(df).filter("quality_reason is not null").count() == 0
+    df = rows_df(spark, [{"plant": None}, {"failure_type": "Other"}, {"failure_type": None}, {}, {"torque": math.nan}, {"rpm": 0, "plant": None}, {"failure_type": "tool wear"}])
+    assert add_quality_reason(df).filter("quality_reason is not null").count() == 1
     strict = quality_rules() + optional_rules()
     got = [r.quality_reason for r in add_quality_reason(df, strict).orderBy("kafka_offset").collect()]
-    assert got == ["Missing Values", "Unknown Failure Type", None, None]
+    assert got == ["Missing Value", "Unknown Failure Type", "Missing Value", None, "Missing Value", "Invalid RPM", "Unknown Failure Type"]

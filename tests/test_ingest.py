@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shopfloor.operators import ingest
 from shopfloor.operators.ingest import (
     decode_failure_flags,
     encode_events,
@@ -131,7 +132,7 @@ def test_random_events_survive_json_round_trip(spark):
 
 
 def test_text_that_is_not_one_object_gives_no_fields(spark):
-    texts = ['{"rpm": 5} x', '{"rpm": 5} {"rpm": 6}', "{'rpm': 5}", '{"rpm": 5}, {"rpm": 6}', '[{"rpm": 5}]', "", None, "null", '{"rpm": 5']
+    texts = ['{"rpm": 5} x', '{"rpm": 5} {"rpm": 6}', "{'rpm': 5}", '{"rpm": 5}, {"rpm": 6}', '[{"rpm": 5}]', "", None, "null", '{"rpm": 5', '{"rpm": 5}] x', '{"rpm": 5}],[{"rpm": 6}', '{"rpm": 5},', "5"]
     rows = spark.createDataFrame([(t,) for t in [*texts, ' {"rpm": 5, "torque": "1", "plant": "a"} ']], "t string")
     found = [r[0] for r in rows.select(parse_payload(F.col("t"))).collect()]
     assert all(f is None or not any(v is not None for v in f) for f in found[:-1])
@@ -144,11 +145,21 @@ def test_fields_of_the_wrong_json_type_are_null(spark):
         '{"plant": 5, "shift": true, "machine_id": {"a": 1}, "failure_type": [1], "product_type": "M"}',
         '{"torque": "NaN", "air_temperature": "Infinity", "process_temperature": "300", "rpm": "5", "product_type": "M"}',
         '{"torque": true, "air_temperature": [1], "tool_wear": 1.5, "machine_failure": false, "product_type": "M"}',
+        '{"pl\\u0061nt": 5, "shift" :\n7, "torque": "-Infinity", "product_type": "M"}',
     ]
     for row in spark.createDataFrame([(t,) for t in texts], "t string").select(parse_payload(F.col("t"))).collect():
         assert {c: v for c, v in row[0].asDict().items() if v is not None} == {"product_type": "M"}
 
 
+def test_plain_reading_equals_reading_with_variants(spark, odd, sf01):
+    for folder in (odd, sf01):
+        text = F.make_valid_utf8(F.col("value").cast("string"))
+        messages = spark.read.parquet(os.path.join(folder, "telemetry_messages.parquet")).select(text.alias("t"))
+        both = messages.select(parse_payload(F.col("t")).alias("a"), ingest._parsed(F.col("t"), ingest.VARIANT_FIELDS, ingest._typed).alias("b"), F.col("t").rlike(ingest.MAYBE_WRONG_TYPE).alias("careful"))
+        assert both.where(~F.struct(*[F.col("a")[c].alias(c) for c in EVENT_COLUMNS]).eqNullSafe(F.struct(*[F.col("b")[c].alias(c) for c in EVENT_COLUMNS]))).count() == 0
+        assert both.where("careful").count() < 0.2 * both.count()
+
+
 def test_nan_is_written_bare(spark):
     # A made-up plant name that looks like an encoded field must stay as it is.
     name = '"torque":"NaN"'

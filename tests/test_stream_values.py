@@ -86,3 +86,9 @@ def test_published_sensor_events(spark, odd, duck):
     for row in sent.limit(20).collect():
         value = json.loads(row.value)
         assert row.key is None and len(value) == 16 and value["plant"] == "Plant-1" and value["shift"] is None
+
+
+def test_strict_validation_sends_every_row_to_one_table(spark, odd, duck, scratch):
+    expected = duck_rows(duck, reference_sql("strict_validation"))
+    for _ in range(2):  # the second run resumes the first one's checkpoints and finds nothing new
+        assert_same_rows(spark_rows(streams.strict_validation(spark, odd, scratch)), expected)
