@@ -2,6 +2,7 @@
 
     python -m shopfloor land     --topic PATH --bronze PATH --checkpoint PATH [--every "30 seconds"]
     python -m shopfloor validate --bronze PATH --silver PATH --quarantine PATH --checkpoint PATH
+    python -m shopfloor compact  --silver PATH --compacted PATH
     python -m shopfloor gold     --silver PATH --gold PATH --checkpoint PATH [--tables a,b]
     python -m shopfloor export   --gold PATH --out PATH [--tables a,b]
     python -m shopfloor run      gold.plant_performance --data-dir PATH [--out PATH] [--show N]
@@ -12,7 +13,8 @@ environment variable SHOPFLOOR_KAFKA_PASSWORD, as arguments show in process list
 Without ``--every`` a stream processes what is available and stops. A
 micro-batch takes at most ``--max-files`` files or ``--max-offsets`` Kafka messages.
 ``--format delta`` keeps the tables as Delta tables, and ``validate --strict``
-also rejects missing descriptions and unknown failure types.
+also rejects missing values and unknown failure types. ``compact`` copies the small files
+of a Parquet clean table into large ones.
 """
 
 from __future__ import annotations
@@ -58,7 +60,11 @@ def _parser() -> argparse.ArgumentParser:
     val.add_argument("--quarantine", required=True)
     val.add_argument("--checkpoint", required=True)
     val.add_argument("--every")
-    val.add_argument("--strict", action="store_true", help="also reject missing descriptions and unknown failure types")
+    val.add_argument("--strict", action="store_true", help="also reject missing values and unknown failure types")
+
+    compact = sub.add_parser("compact", help="copy new small files of the clean table into large ones")
+    compact.add_argument("--silver", required=True)
+    compact.add_argument("--compacted", required=True)
 
     gold = sub.add_parser("gold", help="keep the gold tables current from the clean table")
     gold.add_argument("--silver", required=True)
@@ -108,6 +114,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         configure(spark)
         export_snapshots(spark, args.gold, args.out, args.tables.split(",") if args.tables else None)
         return 0
+    if args.command == "compact":
+        from shopfloor.sources.compaction import compact
+
+        configure(spark)
+        compact(spark, args.silver, args.compacted)
+        return 0
     if args.command == "run":
         configure(spark)
         result = job_function(args.job)(spark, args.data_dir)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType, VariantType
@@ -31,26 +29,17 @@ def stamp_lineage(messages: DataFrame, clock: Column | None = None) -> DataFrame
     )
 
 
-# Plain types read most messages right. They also take a number, a flag or an object for text, and
-# quoted text such as "NaN" for a double. A message that may hold such a value is read with
-# variants instead, which keep the JSON type that was written but cost about three times as much.
-DOUBLE_COLUMNS = [f.name for f in EVENT_FIELDS if isinstance(f.dataType, DoubleType)]
-TEXT_COLUMNS = [f.name for f in EVENT_FIELDS if isinstance(f.dataType, StringType)]
-MAYBE_WRONG_TYPE = (
-    rf'"(?:{"|".join(TEXT_COLUMNS)})"\s*:\s*[^"n\s]'  # text that is neither quoted nor null
-    r'|:\s*"[+-]?(?:NaN|I[Nn][Ff])'  # a quoted number word
-    r"|\\u00[0-7]"  # an escaped ASCII letter, which could hide a field's name
-)
 # Follows the payload in the array that is parsed, so that an object with anything else before or after it is told apart.
 END = StructField("_end", IntegerType())
-PLAIN_FIELDS = StructType([*EVENT_FIELDS, END])
-VARIANT_FIELDS = StructType(
+# Text and double fields are read as variants, which keep the JSON type that was written.
+PAYLOAD_FIELDS = StructType(
     [*(StructField(f.name, f.dataType if isinstance(f.dataType, IntegerType) else VariantType()) for f in EVENT_FIELDS), END]
 )
+DOUBLE_COLUMNS = [f.name for f in EVENT_FIELDS if isinstance(f.dataType, DoubleType)]
 
 
 def _typed(event: Column, field: StructField) -> Column:
-    """A field read as a variant, null where its JSON type is not the field's."""
+    """A parsed field, null where its JSON type is not the field's."""
     value = event[field.name]
     if isinstance(field.dataType, IntegerType):
         return value
@@ -59,18 +48,6 @@ def _typed(event: Column, field: StructField) -> Column:
     return F.when(fits, F.try_variant_get(value, "$", field.dataType.simpleString()))
 
 
-def _parsed(json_text: Column, fields: StructType, read: Callable[[Column, StructField], Column]) -> Column:
-    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    found = F.from_json(F.concat(F.lit("["), json_text, F.lit(f',{{"{END.name}":1}}]')), ArrayType(fields), options)
-
-    def event(objects: Column) -> Column:
-        alone = (F.size(objects) == 2) & (objects[1][END.name] == 1)
-        return F.when(alone, F.struct(*[read(objects[0], f).alias(f.name) for f in EVENT_FIELDS]))
-
-    # A lambda's argument is computed once, so the text is parsed once for all fields.
-    return F.transform(F.array(found), event)[0]
-
-
 def parse_payload(json_text: Column) -> Column:
     """Parse JSON text into the sixteen-field event struct.
 
@@ -79,8 +56,15 @@ def parse_payload(json_text: Column) -> Column:
     reads as NaN, unknown keys are ignored, and text that is not one JSON
     object gives all sixteen fields null.
     """
-    plain = _parsed(json_text, PLAIN_FIELDS, lambda event, field: event[field.name])
-    return F.when(json_text.rlike(MAYBE_WRONG_TYPE), _parsed(json_text, VARIANT_FIELDS, _typed)).otherwise(plain)
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    found = F.from_json(F.concat(F.lit("["), json_text, F.lit(f',{{"{END.name}":1}}]')), ArrayType(PAYLOAD_FIELDS), options)
+
+    def event(objects: Column) -> Column:
+        alone = (F.size(objects) == 2) & (objects[1][END.name] == 1)
+        return F.when(alone, F.struct(*[_typed(objects[0], f).alias(f.name) for f in EVENT_FIELDS]))
+
+    # A lambda's argument is computed once, so the text is parsed once for all fields.
+    return F.transform(F.array(found), event)[0]
 
 
 def parse_events(stamped: DataFrame) -> DataFrame:

@@ -33,9 +33,3 @@ def list_names(spark: SparkSession, path: str, dirs: bool | None = None) -> list
         if dirs is None or bool(status.isDirectory()) == dirs:
             out.append(status.getPath().getName())
     return sorted(out)
-
-
-def delete_tree(spark: SparkSession, path: str) -> None:
-    """Remove ``path`` recursively. Callers pass only paths they created."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)

@@ -1,13 +1,13 @@
 """Snapshot tables: a table replaced whole after every micro-batch.
 
 Plain file sinks only append, so each micro-batch writes a complete new
-version folder, ``version=<batch id>``, and readers take the newest version
-whose ``_SUCCESS`` marker exists. A reader therefore never sees a partly
-written or mixed snapshot. A replayed micro-batch whose version is already
-complete is skipped. The writer removes versions it wrote itself beyond the
-newest ``keep``; it never touches folders it did not create.
+version into one of a few slot folders, used in turn: the oldest version is
+overwritten and the others stay, across restarts too. Each version carries its micro-batch id
+in its schema. Readers take the newest version whose ``_SUCCESS`` marker exists,
+so they never see a partly written or mixed snapshot. A replayed micro-batch whose
+version is already complete is skipped.
 
-Versions are numbered by micro-batch id, so a snapshot table belongs to one
+Versions are ordered by micro-batch id, so a snapshot table belongs to one
 query checkpoint: a new checkpoint starts again at batch 0 and needs a new
 table path.
 """
@@ -24,17 +24,23 @@ from pyspark.sql.types import StructType
 from shopfloor.sources import fs
 from shopfloor.sources.tables import apply_trigger
 
-VERSION_PREFIX = "version="
+SLOT_PREFIX = "slot="
+#: Key of the micro-batch id in the metadata of a version's first column.
+BATCH_KEY = "micro_batch"
 
 
-def _version_name(batch_id: int) -> str:
-    return f"{VERSION_PREFIX}{batch_id:020d}"
+def _batch_of(spark: SparkSession, path: str, fmt: str) -> int | None:
+    """Micro-batch id of the version in a slot; None while it isn't complete."""
+    if not fs.exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return spark.read.format(fmt).load(path).schema[0].metadata[BATCH_KEY]
 
 
-def complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """Committed version folders, oldest first."""
-    names = [n for n in fs.list_names(spark, path, dirs=True) if n.startswith(VERSION_PREFIX)]
-    return [n for n in names if fs.exists(spark, f"{path}/{n}/_SUCCESS")]
+def complete_versions(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
+    """Slot folders that hold a complete version, oldest first."""
+    names = [n for n in fs.list_names(spark, path, dirs=True) if n.startswith(SLOT_PREFIX)]
+    batches = {n: _batch_of(spark, f"{path}/{n}", fmt) for n in names}
+    return sorted((n for n in names if batches[n] is not None), key=batches.get)
 
 
 def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
@@ -46,23 +52,23 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", schema:
     """
     if fmt == "delta":
         return spark.read.format("delta").load(path)
-    versions = complete_versions(spark, path)
+    versions = complete_versions(spark, path, fmt)
     if not versions:
         if schema is None:
             raise FileNotFoundError(f"no complete snapshot in {path}")
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).load(f"{path}/{versions[-1]}")
+    newest = spark.read.format(fmt).load(f"{path}/{versions[-1]}")
+    return newest.withMetadata(newest.columns[0], {})
 
 
 class SnapshotWriter:
-    """Writes one version per micro-batch into a snapshot table."""
+    """Writes one version per micro-batch into a snapshot table, which holds the newest ``keep``, at least two."""
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet", keep: int = 3):
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
-        self.keep = max(1, keep)
-        self._written: list[str] = []
+        self.keep = max(2, keep)
 
     def write(self, df: DataFrame, batch_id: int) -> str:
         """Write ``df`` as the version of ``batch_id``; returns its folder.
@@ -81,15 +87,11 @@ class SnapshotWriter:
                 .save(self.path)
             )
             return self.path
-        name = _version_name(batch_id)
-        target = f"{self.path}/{name}"
-        if fs.exists(self.spark, f"{target}/_SUCCESS"):
+        target = f"{self.path}/{SLOT_PREFIX}{batch_id % self.keep}"
+        if _batch_of(self.spark, target, self.fmt) == batch_id:
             df.write.format("noop").mode("overwrite").save()
             return target
-        df.write.format(self.fmt).mode("overwrite").save(target)
-        self._written.append(name)
-        while len(self._written) > self.keep:
-            fs.delete_tree(self.spark, f"{self.path}/{self._written.pop(0)}")
+        df.withMetadata(df.columns[0], {BATCH_KEY: batch_id}).write.format(self.fmt).mode("overwrite").save(target)
         return target
 
 
@@ -107,7 +109,7 @@ def snapshot_stream(
 
     ``outputs`` maps a table name to ``(path, projection)``; the projection
     turns the aggregate's result into that table. With several outputs the
-    aggregate is first staged once per micro-batch (a version folder under the
+    aggregate is first staged once per micro-batch (a snapshot table under the
     checkpoint) and every table is projected from that committed copy, so the
     stateful plan runs once per micro-batch and all tables of one batch agree.
     The projections are written as concurrent Spark jobs.
@@ -117,7 +119,7 @@ def snapshot_stream(
     stage = SnapshotWriter(spark, f"{checkpoint}/_staged", fmt, keep) if len(writers) > 1 else None
     if not fs.exists(spark, f"{checkpoint}/offsets"):
         for path, _ in outputs.values():
-            if fmt != "delta" and any(name.startswith(VERSION_PREFIX) for name in fs.list_names(spark, path)):
+            if fmt != "delta" and any(name.startswith(SLOT_PREFIX) for name in fs.list_names(spark, path)):
                 raise ValueError(f"{path} holds snapshots of another stream; restart that stream's checkpoint or choose a new path")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from shopfloor.cli import PASSWORD_VARIABLE, _parser, kafka_topic, main
+from shopfloor.sources.compaction import read_compacted
 from shopfloor.sources.snapshots import read_snapshot
 
 
@@ -17,6 +18,8 @@ def test_streams_from_the_command_line(spark, odd, scratch):
     raw = os.path.join(odd, "machine_events.parquet")
     assert main(["validate", "--bronze", raw, "--silver", f"{scratch}/silver",
                  "--quarantine", f"{scratch}/q", "--checkpoint", f"{scratch}/ck1"], spark) == 0
+    assert main(["compact", "--silver", f"{scratch}/silver", "--compacted", f"{scratch}/large"], spark) == 0
+    assert read_compacted(spark, f"{scratch}/none", f"{scratch}/large").count() == spark.read.parquet(f"{scratch}/silver").count()
     assert main(["gold", "--silver", f"{scratch}/silver", "--gold", f"{scratch}/gold",
                  "--checkpoint", f"{scratch}/ck2", "--tables", "plant_performance"], spark) == 0
     assert read_snapshot(spark, f"{scratch}/gold/plant_performance").count() > 0

@@ -9,7 +9,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from shopfloor.operators import ingest
 from shopfloor.operators.ingest import (
     decode_failure_flags,
     encode_events,
@@ -151,15 +150,6 @@ def test_fields_of_the_wrong_json_type_are_null(spark):
         assert {c: v for c, v in row[0].asDict().items() if v is not None} == {"product_type": "M"}
 
 
-def test_plain_reading_equals_reading_with_variants(spark, odd, sf01):
-    for folder in (odd, sf01):
-        text = F.make_valid_utf8(F.col("value").cast("string"))
-        messages = spark.read.parquet(os.path.join(folder, "telemetry_messages.parquet")).select(text.alias("t"))
-        both = messages.select(parse_payload(F.col("t")).alias("a"), ingest._parsed(F.col("t"), ingest.VARIANT_FIELDS, ingest._typed).alias("b"), F.col("t").rlike(ingest.MAYBE_WRONG_TYPE).alias("careful"))
-        assert both.where(~F.struct(*[F.col("a")[c].alias(c) for c in EVENT_COLUMNS]).eqNullSafe(F.struct(*[F.col("b")[c].alias(c) for c in EVENT_COLUMNS]))).count() == 0
-        assert both.where("careful").count() < 0.2 * both.count()
-
-
 def test_nan_is_written_bare(spark):
     # A made-up plant name that looks like an encoded field must stay as it is.
     name = '"torque":"NaN"'

@@ -121,6 +121,32 @@ def test_snapshot_versions(spark, scratch):
     assert len(complete_versions(spark, path)) == 2
 
 
+def test_restarts_leave_a_bounded_number_of_versions(spark, scratch):
+    source, table = f"{scratch}/source", f"{scratch}/table"
+    spark.range(1).write.parquet(f"{table}/other")
+    spark.range(1).write.parquet(f"{scratch}/slot=0")
+    for step in range(6):
+        spark.range(step + 1).selectExpr("id AS k").write.mode("append").parquet(source)
+        total = spark.readStream.schema("k long").parquet(source).groupBy().count()
+        snapshot_stream(total, {"t": (table, lambda df: df)}, f"{scratch}/ck", keep=3).awaitTermination()
+        newest = read_snapshot(spark, table)
+        assert newest.first()[0] == (step + 1) * (step + 2) // 2 and newest.schema[0].metadata == {}
+    assert len(complete_versions(spark, table)) == 3
+    assert sorted(os.listdir(table)) == ["other", "slot=0", "slot=1", "slot=2"]
+    assert spark.read.parquet(f"{scratch}/slot=0").count() == 1
+
+
+def test_an_unfinished_version_is_not_read(spark, scratch):
+    writer = SnapshotWriter(spark, scratch, keep=2)
+    for batch_id in range(3):
+        slot = writer.write(spark.range(batch_id).selectExpr("id AS n"), batch_id)
+    assert read_snapshot(spark, scratch).count() == 2
+    os.remove(f"{slot}/_SUCCESS")
+    assert read_snapshot(spark, scratch).count() == 1
+    writer.write(spark.range(0).selectExpr("id AS n"), 3)
+    assert read_snapshot(spark, scratch).count() == 0
+
+
 def test_continuous_trigger_picks_up_new_files(spark, odd, scratch):
     raw = spark.read.parquet(os.path.join(odd, "machine_events.parquet")).select(*BRONZE.fieldNames())
     raw_path = f"{scratch}/raw"
