@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import parse_event_time
 from shopfloor.operators.quality import add_quality_reason, rejected_counts
+from shopfloor.operators.spelling import spellings, with_standard_spelling
 from shopfloor.operators.timeline import lag_report
 from shopfloor.plans.layers import raw_events
+from shopfloor.session import new_run_dir
+from shopfloor.sources.tables import staged
 
 
 def quality_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +36,12 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how long readings take to reach the broker and then the raw table."""
     return lag_report(raw_events(spark, data_dir).withColumn("event_timestamp", parse_event_time(F.col("event_time"))))
+
+
+def label_cleanup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the raw events with one spelling per label to ``out`` (a new folder under the shared root
+    by default); returns what each stored spelling became."""
+    events = raw_events(spark, data_dir)
+    found = staged(spellings(events), "label-spellings")
+    with_standard_spelling(events, found).write.parquet(out or new_run_dir(spark, "label_cleanup"))
+    return found

@@ -20,12 +20,15 @@ from shopfloor.session import configure_streaming, new_run_dir
 from shopfloor.sources.snapshots import read_snapshot
 from shopfloor.sources.tables import read_table, table_path
 from shopfloor.streaming.bronze import start_bronze_ingest
+from shopfloor.operators.measurements import quartiles
 from shopfloor.operators.quality import add_quality_reason
 from shopfloor.streaming.gold import (
     CARDINALITIES,
     QUALITY_MONITOR,
     GOLD_TABLES,
     LOG_TABLES,
+    MEASUREMENT_SUMMARIES,
+    SILENT_MACHINES,
     SNAPSHOT_GROUPS,
     start_gold,
     start_group,
@@ -160,6 +163,23 @@ def quality_reason_counts_stream(spark: SparkSession, data_dir: str, run_dir: st
     return read_snapshot(spark, f"{run}/gold/quality_reason_counts")
 
 
+def measurement_profile(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Quartiles of each measurement over the 30 days up to every day, from daily summaries that
+    a stream keeps current."""
+    run = _run(spark, "measurement_profile", run_dir)
+    clean = clean_stream(spark, table_path(data_dir, RAW_EVENTS), max_files_per_trigger=BATCH_FILES)
+    start_group(clean, MEASUREMENT_SUMMARIES, f"{run}/gold", f"{run}/_checkpoints").awaitTermination()
+    return quartiles(read_snapshot(spark, f"{run}/gold/measurement_summaries"))
+
+
+def silent_machine_alerts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Alerts for machines that sent nothing for a week, closed when they report again, kept current over the stream."""
+    run = _run(spark, "silent_machine_alerts", run_dir)
+    raw = raw_stream(spark, table_path(data_dir, RAW_EVENTS), max_files_per_trigger=BATCH_FILES)
+    start_group(raw, SILENT_MACHINES, f"{run}/gold", f"{run}/_checkpoints").awaitTermination()
+    return read_snapshot(spark, f"{run}/gold/silent_machine_alerts")
+
+
 def end_to_end_plant_kpis(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Topic messages through landing, validation and enrichment to the plant
     KPI snapshot, writing bronze, silver and quarantine on the way."""

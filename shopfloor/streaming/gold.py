@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopfloor.operators import kpis
+from shopfloor.operators import kpis, measurements, silence
 from shopfloor.operators.quality import rejected_counts
 from shopfloor.sources.snapshots import snapshot_stream
 from shopfloor.sources.tables import append_stream
@@ -89,6 +89,9 @@ SNAPSHOT_GROUPS = (
 )
 QUALITY_MONITOR = SnapshotGroup("quality", rejected_counts, {"quality_reason_counts": _same})
 CARDINALITIES = SnapshotGroup("cardinalities", cardinality_state, {"exact_cardinalities": cardinality_view})
+MEASUREMENT_SUMMARIES = SnapshotGroup("measurements", measurements.daily_sketches, {"measurement_summaries": measurements.daily_summaries})
+# The alerts read the contacts twice; with both tables kept, the aggregate is staged first.
+SILENT_MACHINES = SnapshotGroup("silence", silence.contacts, {"machine_contacts": _same, "silent_machine_alerts": silence.silences})
 # Groups the full refresh runs: eight tables add up the shared cells;
 # machine health (sort-based, per machine) keeps its own.
 REFRESH_GROUPS = (CELL_GROUP,) + tuple(g for g in SNAPSHOT_GROUPS if g.name == "machines")
