@@ -178,5 +178,5 @@ def round_trip(text: Column, vocabulary: bytes) -> Column:
 
 
 def with_tokens(docs: DataFrame, vocabulary: bytes, text: str = "text", into: str = "token_ids") -> DataFrame:
-    """``docs`` and a column of their texts' packed ids."""
+    """``docs`` and a column of their texts' packed ids; a column named ``into`` is replaced."""
     return docs.withColumn(into, encoded(F.col(text), vocabulary))

@@ -144,4 +144,5 @@ def license_scan(text: Column) -> Column:
 
 
 def with_licenses(docs: DataFrame, text: str = "text", into: str = "license") -> DataFrame:
+    """``docs`` and a column of what ``license_scan`` finds in their texts; a column named ``into`` is replaced."""
     return docs.withColumn(into, license_scan(F.col(text)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import settled
+from shopfloor.llm.tables import boxed, settled, unboxed
 
 #: Weights of the sources in code-point order, repeated.
 WEIGHTS = (5, 2, 1)
@@ -74,8 +74,8 @@ def mixed(docs: DataFrame, key: str = "doc_id", source: str = "source", text: st
     a table with a row per source.
     """
     sized = settled(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")), "document-sizes")
-    placed = _placed(docs, _cuts(sized, seed), F.col(key), F.col(source), seed).where(F.col("copies") > 0)
-    return placed.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
+    placed = _placed(docs.select(boxed(docs)), _cuts(sized, seed), F.col("row")[key], F.col("row")[source], seed).where(F.col("copies") > 0)
+    return placed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*unboxed(docs.columns))
 
 
 def _rank(key: Column, chance: Column, seed: int) -> Column:

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.llm.tables import boxed, unboxed
+
 
 @dataclass(frozen=True)
 class Form:
@@ -88,15 +90,15 @@ def with_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text", in
 
     Positions count code points, the end is exclusive, and kind is a place in
     KINDS. Matches of one kind don't overlap; those of different kinds may. No secrets, an
-    empty text or a null one: an empty array.
+    empty text or a null one: an empty array. A column named ``into`` is replaced.
     """
     forms = (*FORMS, RANDOM)
-    cut = docs.withColumns({f"_parts_{f.kind}": _parts(F.col(text), f) for f in forms})
+    cut = docs.select(boxed(docs), *(_parts(F.col(text), f).alias(f"_parts_{f.kind}") for f in forms))
     measured = cut.withColumns({f"_parts_{f.kind}": _measured(F.col(f"_parts_{f.kind}"), f, model) for f in forms})
     summed = measured.withColumns({f"_advance_{f.kind}": F.transform(f"_parts_{f.kind}", lambda p: p["gap"] + p["match"]) for f in forms})
     ended = summed.withColumns({f"_ends_{f.kind}": _running_sums(F.col(f"_advance_{f.kind}")) for f in forms})
     spans = (_spans(F.col(f"_parts_{f.kind}"), F.col(f"_ends_{f.kind}"), kind) for kind, f in enumerate(forms))
-    return ended.withColumn(into, F.sort_array(F.concat(*spans))).select(*docs.columns, into)
+    return ended.select(*unboxed(docs.columns, into), F.sort_array(F.concat(*spans)).alias(into))
 
 
 def _measured(parts: Column, form: Form, model: RandomnessModel) -> Column:
@@ -114,11 +116,11 @@ def _spans(parts: Column, ends: Column, kind: int) -> Column:
 
 def without_secrets(docs: DataFrame, model: RandomnessModel, text: str = "text") -> DataFrame:
     """``docs`` with MASK in the place of every secret; an assignment goes with its name."""
-    out = docs
+    out = docs.select(boxed(docs), F.col(text).alias("masked"))
     for form in (*FORMS, RANDOM):
-        cut = out.withColumn("_parts", _parts(F.col(text), form))
-        out = cut.withColumn(text, F.coalesce(_masked(F.col("_parts"), form, model), F.col(text))).drop("_parts")
-    return out
+        cut = out.withColumn("parts", _parts(F.col("masked"), form))
+        out = cut.select("row", F.coalesce(_masked(F.col("parts"), form, model), F.col("masked")).alias("masked"))
+    return out.select(*(F.col("masked").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _masked(parts: Column, form: Form, model: RandomnessModel) -> Column:

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.tables import settled
+from shopfloor.llm.tables import boxed, settled, unboxed
 
 #: Smaller payloads are written again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
@@ -35,16 +35,17 @@ RECORDS = "archive string, record_id string, record_type string, target_uri stri
 
 
 def with_revisits(pages: DataFrame, key: str = "page_id", html: str = "html") -> DataFrame:
-    """``pages`` with ``payload`` (UTF-8, empty for null), ``digest`` (SHA-1) and ``refers_to``.
+    """``pages`` with ``payload`` (UTF-8, empty for null), ``digest`` (SHA-1) and ``refers_to``, which replace any columns of these names.
 
     Of equal payloads of at least LEAST_REVISIT_BYTES, the page with the largest
     key holds the payload; the others refer to it. It is null for every other page.
     """
     payload = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
-    hashed = pages.withColumn("payload", payload).withColumn("digest", F.sha1("payload"))
+    hashed = pages.select(boxed(pages), F.col(key).alias("key"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     large = hashed.where(F.length("payload") >= LEAST_REVISIT_BYTES)
-    holders = settled(large.groupBy("digest").agg(F.max(key).alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"), "payload-holders")
-    return hashed.join(holders, "digest", "left").withColumn("refers_to", F.when(F.col(key) != F.col("holder"), F.col("holder"))).drop("holder")
+    holders = settled(large.groupBy("digest").agg(F.max("key").alias("holder"), F.count("*").alias("n")).where("n > 1").drop("n"), "payload-holders")
+    refers_to = F.when(F.col("key") != F.col("holder"), F.col("holder")).alias("refers_to")
+    return hashed.join(holders, "digest", "left").select(*unboxed(pages.columns, "payload", "digest", "refers_to"), "payload", "digest", refers_to)
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -54,7 +55,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     What a lost or repeated task left behind is in no report; read only the
     archives that are. ``folder`` is a URI that every executor can write to.
     """
-    rows = with_revisits(pages, key, html).select(F.col(key).cast("string").alias("id"), F.col(url).alias("url"), "payload", "digest", F.col("refers_to").cast("string"))
+    needed = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.col(html).alias("html"))
+    rows = with_revisits(needed, "id", "html").select(F.col("id").cast("string"), "url", "payload", "digest", F.col("refers_to").cast("string"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _file_system(folder)

@@ -68,9 +68,11 @@ def test_connected_components_of_a_long_chain_and_a_hub(spark):
     assert found == {**dict.fromkeys(range(101, 161), 100), **dict.fromkeys(range(8, 60), 7)}
 
 
-@pytest.mark.parametrize("tile", [vectors.TILE, 16])
-def test_near_vectors_match_all_cosines(spark, monkeypatch, tile):
+@pytest.mark.parametrize("tile, filing", [(vectors.TILE, None), (16, None), (16, vectors.Filing(3, 25))])
+def test_near_vectors_match_all_cosines(spark, monkeypatch, tile, filing):
     monkeypatch.setattr(vectors, "TILE", tile)
+    if filing:
+        monkeypatch.setattr(vectors, "filing", lambda rows, recall: filing)
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((12, 24))
     points = np.repeat(centres, 10, axis=0) + rng.standard_normal((120, 24)) * rng.choice([0.1, 0.25, 0.4], (120, 1))
@@ -100,3 +102,21 @@ def test_needed_collisions_keep_the_wanted_recall():
     second = 0.93 * first + (1 - 0.93**2) ** 0.5 * across
     hits = np.array([vectors.collisions(a[None], b[None], 0.14**0.5)[0, 0] for a, b in zip(first, second)])
     assert (hits >= vectors.needed_collisions(0.99)).mean() > 0.97
+
+
+def test_cells_keep_near_pairs_and_part_others():
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    first, others = unit(rng.standard_normal((2000, 64))), unit(rng.standard_normal((2000, 64)))
+    across = unit(others - (others * first).sum(axis=1, keepdims=True) * first)
+    second = 0.93 * first + (1 - 0.93**2) ** 0.5 * across
+    small, large = vectors.filing(5000, 0.999), vectors.filing(1e7, 0.999)
+    assert small == vectors.Filing(0, 1) and large.projections > 5
+    codes = [vectors.cells(x, large.projections, large.tables, vectors.CELL_WIDTH * 0.14**0.5) for x in (first, second, others)]
+    assert (codes[0] == codes[1]).any(axis=1).mean() > 0.99
+    assert (codes[0] == codes[2]).mean() < 0.001
+
+
+def test_work_grows_more_slowly_than_pairs():
+    cost = lambda n: n * (f := vectors.filing(n, 0.9999)).tables * (n * vectors.FAR_CHANCE**f.projections + vectors.TILE)
+    assert cost(5e7) < 10 * cost(1e7)

@@ -97,4 +97,7 @@ def test_mixed_repeats_rows(spark):
     out = mixing.mixed(docs)
     assert out.columns == docs.columns
     assert sorted(r.doc_id for r in out.collect()) == sorted(i for i, n in copies.items() for _ in range(n))
+    clashing = docs.withColumns({c: F.lit(c) for c in ("chance", "whole", "cut", "copies", "_copy", "target", "row", "a.b")})
+    assert mixing.mixed(clashing).columns == clashing.columns
+    assert {(r.chance, r._copy, r["a.b"]) for r in mixing.mixed(clashing).collect()} == {("chance", "_copy", "a.b")}
     assert mixing.mix(docs.limit(0)).count() == 0 == mixing.mixed(docs.limit(0)).count()
