@@ -3,8 +3,8 @@
 Every component, less the least of its dimension, is an impact of at least 0. Its
 binary digits file the vector under posting segments of impacts ..., 8, 4, 2, 1, and
 the segments of all dimensions are scored from the highest impact down. What
-the segments still to come can add to a score is known, so scoring stops once few
-vectors can still be among the best; those are scored exactly.
+the segments still to come can add to a score is known, so scoring stops once it is
+cheaper to score exactly the vectors that can still be among the best.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ INDEX_ROWS = 4096
 QUERY_ROWS = 4096
 #: Queries scored at a time, which bounds the memory for scores.
 SCORED_AT_ONCE = 256
-#: Scoring stops when at most this share of the vectors can still be among the best.
-FEW = 0.02
+#: Scoring one vector exactly costs as much as scoring this many under one more digit, where all are scored at once.
+EXACT_COST = 10
 #: Integer components are smaller than this, so that the difference of two fits 64 bits.
 LARGEST = 1 << 62
 
@@ -91,7 +91,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
     own = dict(zip(ids.tolist(), range(len(ids))))
     for at in range(0, len(queries), SCORED_AT_ONCE):
         part, part_ids = queries[at : at + SCORED_AT_ONCE], query_ids[at : at + SCORED_AT_ONCE]
-        possible = _possible(part, impacts, highest, [own.get(i) for i in part_ids.tolist()], k)
+        possible, _ = _possible(part, impacts, highest, [own.get(i) for i in part_ids.tolist()], k)
         for query, query_id, members in zip(part, part_ids, possible):
             members = np.flatnonzero(members)
             scores, first = _first(points[members], query, ids[members], k)
@@ -110,8 +110,8 @@ def _first(points: np.ndarray, query: np.ndarray, ids: np.ndarray, k: int) -> tu
     return scores[first].astype(np.int64), first
 
 
-def _possible(queries: np.ndarray, impacts: np.ndarray, highest: int, own: list[int | None], k: int) -> np.ndarray:
-    """Which points can be among each query's k best, by scoring segments until few can."""
+def _possible(queries: np.ndarray, impacts: np.ndarray, highest: int, own: list[int | None], k: int) -> tuple[np.ndarray, int]:
+    """Which points can be among each query's k best, and how many digits could be left unscored."""
     weights = queries.astype(np.float64)
     scores = np.zeros((len(queries), len(impacts)))
     itself = [(row, column) for row, column in enumerate(own) if column is not None]
@@ -121,6 +121,7 @@ def _possible(queries: np.ndarray, impacts: np.ndarray, highest: int, own: list[
     # Below 2^53 every sum is exact; above, rounding may move a score by this much at most.
     reach = np.abs(weights).sum(axis=1) * 2.0 ** (highest + 1)
     rounding = np.where(reach < 2.0**53, 0.0, reach * (impacts.shape[1] + highest + 8) * 2.0**-50)
+    digit = 0
     for digit in range(highest, -1, -1):
         segments = ((impacts >> digit) & 1).astype(np.float64)
         scores += (weights * (1 << digit)) @ segments.T
@@ -128,6 +129,6 @@ def _possible(queries: np.ndarray, impacts: np.ndarray, highest: int, own: list[
             open_ = np.abs(weights).sum(axis=1) * ((1 << digit) - 1)
             kth = np.partition(scores, -k, axis=1)[:, -k]
             possible = (scores >= (kth - open_ - rounding)[:, None]) & (scores > -np.inf)
-        if possible.mean() <= FEW:
+        if possible.mean() * EXACT_COST <= digit:
             break
-    return possible
+    return possible, digit

@@ -23,6 +23,17 @@ def test_top_k_matches_all_inner_products(spark, monkeypatch, rows):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
+def test_top_k_leaves_segments_unscored(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").orderBy("vec_id").select("embedding").toPandas().embedding
+    points = np.floor(64 * np.stack(rows).astype(float)).astype(np.int64)
+    impacts = points - points.min(axis=0)
+    possible, unscored = topk._possible(points[::20], impacts, int(impacts.max()).bit_length() - 1, list(range(0, len(points), 20)), 20)
+    assert unscored > 0 and possible.mean() < 0.2
+    scores = points[::20] @ points.T
+    scores[np.arange(len(scores)), np.arange(0, len(points), 20)] = -(1 << 60)
+    assert all(possible[i, np.argsort(-row)[:20]].all() for i, row in enumerate(scores))
+
+
 def test_top_k_of_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     asks = F.col("vec_id") % 20 == 0
