@@ -100,6 +100,26 @@ def tool_cycles(silver: DataFrame) -> DataFrame:
     )
 
 
+def order_trace(silver: DataFrame) -> DataFrame:
+    """One row per production order: its time span, where, on what and by whom it was made, its readings and failures.
+
+    A message that was landed more than once counts once, as it landed first. Lists are
+    sorted and hold each stored value once; an order without any has an empty list.
+    """
+    failed = F.col("machine_failure") == 1
+    listed = lambda value: F.array_sort(F.collect_set(value))
+    return (
+        first_landings(silver.where("production_order IS NOT NULL"))
+        .groupBy("production_order")
+        .agg(
+            F.min("event_timestamp").alias("first_reading"), F.max("event_timestamp").alias("last_reading"),
+            listed("plant").alias("plants"), listed("work_center").alias("work_centers"),
+            listed("machine_id").alias("machines"), listed("operator_id").alias("operators"),
+            rows().alias("readings"), F.count_if(failed).alias("failures"), listed(F.when(failed, F.col("failure_type"))).alias("failure_types"),
+        )
+    )
+
+
 #: Columns of a reading that a failure model learns from.
 LABELLED_READING = (
     "event_timestamp", "machine_id", "plant", "product_type", "air_temperature", "process_temperature",

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators import kpis, reports, timeline, variants
-from shopfloor.plans.layers import clean_events
+from shopfloor.operators import kpis, register, reports, timeline, variants
+from shopfloor.plans.layers import clean_events, machine_register
 
 
 def plant_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +164,16 @@ def newly_failing_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.newly_failing(clean_events(spark, data_dir))
 
 
+def production_order_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, where and by whom each production order was made, and what failed, for recalls."""
+    return timeline.order_trace(clean_events(spark, data_dir))
+
+
+def plant_of_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with the plant where its machine was installed at the time."""
+    return register.plant_of_record(clean_events(spark, data_dir), machine_register(spark, data_dir))
+
+
 # Grouped tables whose output counts must add up to the number of clean rows,
 # with the column holding each group's row count.
 COUNTED_TABLES = (

@@ -12,6 +12,7 @@ from shopfloor.sources.tables import read_table, table_path
 RAW_EVENTS = "machine_events"
 MESSAGES = "telemetry_messages"
 SENSOR_FILE = "sensor_readings"
+MACHINE_REGISTER = "machine_register"
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,12 @@ def sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, SENSOR_FILE)).select(*SENSOR.fieldNames())
 
 
+def machine_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each machine is installed, from which day on."""
+    configure(spark)
+    return read_table(spark, table_path(data_dir, MACHINE_REGISTER)).select("entry_id", "machine_id", "plant", "installed_on")
+
+
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, enriched rows of the raw table (the silver layer, computed on read)."""
     return silver(raw_events(spark, data_dir))

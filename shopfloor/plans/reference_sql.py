@@ -3,7 +3,7 @@
 Each file in ``sql/`` is named for what it computes and may refer to two shared
 relations: ``labelled`` (raw events with their quality reason) and ``clean``
 (the valid, enriched rows). The tables are expected as views named
-``machine_events``, ``telemetry_messages`` and ``sensor_readings``.
+``machine_events``, ``telemetry_messages``, ``sensor_readings`` and ``machine_register``.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from shopfloor.plans.reference_sql import names, reference_sql
 from tests.frames import assert_same_rows, duck_rows, spark_rows
 
 BATCH_MODULES = (gold, ingest, quality, profiling, publish, exports)
-TABLES = ("machine_events", "telemetry_messages", "sensor_readings")
+TABLES = ("machine_events", "telemetry_messages", "sensor_readings", "machine_register")
 
 
 def job(name):
