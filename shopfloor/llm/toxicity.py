@@ -3,9 +3,8 @@
 One dictionary is trained on ordinary texts, the other on what toxic texts say and
 ordinary ones don't; the toxic one holds the ordinary one too. So a window of
 words that has toxic passages comes out shorter with the toxic dictionary, and any other
-window about equally long with both. How many bytes a window must save to count, and
-what chance of being toxic the bytes saved by a text stand for, is calibrated on labelled
-texts with dictionaries that were trained without them.
+window equally long with both. From how many bytes saved on a text counts as toxic is
+calibrated on labelled texts, with dictionaries that were trained without them.
 
 Each word is written as a code of 16 bytes, so that a short word saves as many bytes as a
 long one.
@@ -30,7 +29,7 @@ from shopfloor.llm.quality import held_out
 TRAINING_ROWS = 20_000
 #: Most distinct words that one document adds to the training; beyond it those of the smallest codes are used.
 TRAINING_WORDS = 1000
-#: Parts of the training documents; each is compressed with dictionaries of the others to calibrate the thresholds.
+#: Parts of the training documents; each is compressed with dictionaries of the others to calibrate the chances.
 PARTS = 3
 #: Documents are called toxic from this score on.
 TOXIC_FROM = 0.5
