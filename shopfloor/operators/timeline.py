@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,16 +129,16 @@ LABELLED_READING = (
 )
 
 
-def time_to_failure(silver: DataFrame) -> DataFrame:
-    """Each reading with its machine's next failure after it, in any plant, and the hours until then.
+def time_to_failure(silver: DataFrame, columns: Sequence[str] = LABELLED_READING) -> DataFrame:
+    """``columns`` of each reading with its machine's next failure after it, in any plant, and the hours until then.
 
     A failed reading looks ahead to the next failure, not to itself. Readings without an
-    event time are left out.
+    event time are left out. ``columns`` include the machine, the event time and the failure flag.
 
     The search runs within each hour of a machine; the first failure of every hour is
     carried back to the hours before it, so a machine's readings never meet in one task.
     """
-    readings = silver.where("event_timestamp IS NOT NULL").select(*LABELLED_READING, _hour())
+    readings = silver.where("event_timestamp IS NOT NULL").select(*columns, _hour())
     failed_at = F.when(F.col("machine_failure") == 1, F.col("event_timestamp"))
     # From the latest reading back, so that the earliest failure so far is kept as a running value.
     later_hours = Window.partitionBy("machine_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
@@ -147,7 +149,7 @@ def time_to_failure(silver: DataFrame) -> DataFrame:
     return (
         readings.withColumn("within", F.min(failed_at).over(later))
         .join(carried, ["machine_id", "hour"])
-        .select(*LABELLED_READING, next_failure.alias("next_failure"), (_seconds("event_timestamp", next_failure) / 3600).alias("hours_to_failure"))
+        .select(*columns, next_failure.alias("next_failure"), (_seconds("event_timestamp", next_failure) / 3600).alias("hours_to_failure"))
     )
 
 

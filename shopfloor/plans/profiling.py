@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfloor.operators import profile
-from shopfloor.plans.layers import raw_events, sensor_readings
+from shopfloor.operators import drift, profile
+from shopfloor.operators.ingest import sensor_event_fields
+from shopfloor.plans.layers import clean_events, raw_events, sensor_readings
 
 LANDING_ORDER = ("kafka_partition", "kafka_offset", "ingestion_timestamp")
 APPROX_ACCURACY = 10000
@@ -38,3 +39,8 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.numeric_summary(sensor_readings(spark, data_dir), approx_accuracy=APPROX_ACCURACY)
+
+
+def sensor_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's live readings against the historic sensor file, to see when models of one no longer fit the other."""
+    return drift.drift_report(clean_events(spark, data_dir), sensor_event_fields(sensor_readings(spark, data_dir)))

@@ -1,13 +1,17 @@
-"""The failure classifier separates failures in the held-out sensor file."""
+"""The failure models separate failures in readings that they were not trained on."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from shopfloor.plans.model import failure_risk_model
+from shopfloor.operators import forecast
+from shopfloor.plans.layers import clean_events
+from shopfloor.plans.model import FORECAST_FROM, failure_forecast_model, failure_risk_model
 
 
 def test_failure_model_auc(spark, sf01, scratch):
@@ -20,3 +24,24 @@ def test_failure_model_auc(spark, sf01, scratch):
     assert scored.filter((F.col("failure_probability") < 0) | (F.col("failure_probability") > 1)).count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="failure_probability", labelCol="label").evaluate(joined)
     assert auc >= 0.85
+
+
+def test_forecast_ranks_coming_failures_and_ignores_later_readings(spark, sf01, scratch):
+    scored = failure_forecast_model(spark, sf01, f"{scratch}/forecast")
+    clean = clean_events(spark, sf01)
+    assert scored.count() == clean.where(F.col("event_timestamp") >= FORECAST_FROM).count()
+    assert scored.where("failure_probability BETWEEN 0 AND 1").count() == scored.count()
+
+    report = spark.read.parquet(f"{scratch}/forecast/evaluation").first()
+    readings = clean.where(F.col("event_timestamp") >= FORECAST_FROM).select("machine_id", "event_timestamp", "machine_failure").toPandas()
+    failures = readings[readings.machine_failure == 1].groupby("machine_id").event_timestamp.apply(list).to_dict()
+    day = dt.timedelta(days=1)
+    failing = sum(any(dt.timedelta(0) < f - r.event_timestamp <= day for f in failures.get(r.machine_id, [])) for r in readings.itertuples())
+    assert (report.readings, report.failing) == (len(readings), failing)
+    assert report.area_under_roc >= 0.7
+
+    cut = FORECAST_FROM + dt.timedelta(days=10, hours=5, minutes=20)
+    model = PipelineModel.load(f"{scratch}/forecast/model")
+    early = forecast.score(model, clean.where(F.col("event_timestamp") <= cut), FORECAST_FROM).drop("label")
+    before = scored.where(F.col("event_timestamp") <= cut)
+    assert early.count() > 1000 and early.exceptAll(before).count() == 0 and before.exceptAll(early).count() == 0
