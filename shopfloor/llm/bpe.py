@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -22,16 +23,27 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: How the published vocabularies cut a text into pre-tokens.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the published vocabularies cut a text into pre-tokens, the commonest kinds first.
+PATTERN = r""" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts of ASCII alone, which the standard library cuts in a third of the time.
+ASCII_PATTERN = r""" ?[A-Za-z]+| ?[0-9]+|'(?:[stmd]|re|ve|ll)| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Encoded pre-tokens that a worker remembers before it starts anew.
 REMEMBERED = 1_000_000
+#: Longer pre-tokens are rare and large, so they are not remembered.
+LONGEST_REMEMBERED = 100
+
+_cut, _cut_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
 
 _64_BITS = (1 << 64) - 1
 _ODD = 0x9E3779B97F4A7C15
 
 
+def split(text: str) -> list[str]:
+    """The pre-tokens of a text, which together are the whole text."""
+    return _cut_ascii(text) if text.isascii() else _cut(text)
+
+
 class PerfectHash:
     """Gives each of n distinct keys its own number from 0 to n - 1, and any other key some number.
 
@@ -71,9 +83,8 @@ class PerfectHash:
 class Encoder(dict):
     """Maps each pre-token to its ids, packed as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, vocabulary: bytes, pattern: str = PATTERN):
+    def __init__(self, vocabulary: bytes):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-        self.split = regex.compile(pattern).findall
         self.hash = PerfectHash(list(ranks))
         self.tokens: list[tuple[bytes, int]] = [(b"", 0)] * len(ranks)
         for token, rank in ranks.items():
@@ -91,9 +102,11 @@ class Encoder(dict):
         piece = pretoken.encode()
         token, rank = self.tokens[self.hash(piece)]
         ids = [rank] if token == piece else self.merge(piece)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        packed = self[pretoken] = pack(f"<{len(ids)}I", *ids)
+        packed = pack(f"<{len(ids)}I", *ids)
+        if len(pretoken) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[pretoken] = packed
         return packed
 
     def merge(self, piece: bytes) -> list[int]:
@@ -120,7 +133,7 @@ class Encoder(dict):
         return [i for i in ids if i >= 0]
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+        return b"".join(map(self.__getitem__, split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.words.__getitem__, np.frombuffer(ids, "<u4").tolist()))

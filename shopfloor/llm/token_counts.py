@@ -2,7 +2,7 @@
 
 A token's chance is how often byte-pair encoding yields it over all texts. A
 pre-token is cut so that the product of its tokens' chances is highest. The
-distinct pre-tokens of a batch form a trie, walked in sorted order: the best score and its
+distinct pre-tokens of many texts form a trie, walked in sorted order: the best score and its
 count up to a byte are computed once for all pre-tokens that share the prefix.
 """
 
@@ -18,7 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.bpe import encoder
+from shopfloor.llm.bpe import LONGEST_REMEMBERED, REMEMBERED, encoder, split
+
+#: Pre-tokens, repeats included, that are counted together; their distinct new ones form one trie.
+TOGETHER = 500_000
 
 
 def log_chances(docs: DataFrame, vocabulary: bytes, text: str = "text") -> bytes:
@@ -29,12 +32,15 @@ def log_chances(docs: DataFrame, vocabulary: bytes, text: str = "text") -> bytes
     """
 
     def pretokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = encoder(vocabulary).split
+        found = Counter()
+        packed = lambda: pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["pretoken", "n"])
         for batch in batches:
-            found = Counter()
             for one in batch.column(0):
                 found.update(split(one.as_py() or ""))
-            yield pa.record_batch([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["pretoken", "n"])
+                if len(found) >= TOGETHER:
+                    yield packed()
+                    found.clear()
+        yield packed()
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = encoder(vocabulary)
@@ -83,14 +89,38 @@ def counts_by_trie(pretokens: Iterable[str], scores: dict[bytes, float]) -> dict
     return found
 
 
+@lru_cache(maxsize=1)
+def _known(vocabulary: bytes, chances: bytes) -> dict[str, int]:
+    """Counts of pre-tokens that a worker has met, kept between its tasks."""
+    return {}
+
+
+def _totals(texts: list[list[str]], known: dict[str, int], scores: dict[bytes, float]) -> list[int]:
+    """Tokens of each text, given as its pre-tokens; only those not yet known are cut."""
+    if len(known) >= REMEMBERED:
+        known.clear()
+    new = counts_by_trie(set().union(*texts).difference(known), scores)
+    known.update(new)
+    totals = [sum(map(known.__getitem__, text)) for text in texts]
+    for pretoken in new:
+        if len(pretoken) > LONGEST_REMEMBERED:
+            del known[pretoken]
+    return totals
+
+
 def token_count(text: Column, vocabulary: bytes, chances: bytes) -> Column:
     """Number of tokens of a whole text under ``log_chances``; 0 for a null or empty one."""
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        split = encoder(vocabulary).split
-        words = [Counter(split(t.as_py() or "")) for t in texts]
-        counts = counts_by_trie(set().union(*words), _scores(vocabulary, chances))
-        return pa.array([sum(n * counts[w] for w, n in own.items()) for own in words], pa.int64())
+        known, scores = _known(vocabulary, chances), _scores(vocabulary, chances)
+        totals, waiting, size = [], [], 0
+        for one in texts:
+            waiting.append(split(one.as_py() or ""))
+            size += len(waiting[-1])
+            if size >= TOGETHER:
+                totals += _totals(waiting, known, scores)
+                waiting, size = [], 0
+        return pa.array(totals + _totals(waiting, known, scores), pa.int64())
 
     return count(text)

@@ -36,3 +36,15 @@ def test_chances_follow_the_texts(spark):
     assert np.allclose(np.exp(np.frombuffer(chances)), [(counts[i] + 1) / total for i in range(len(run.words))])
     whole = docs.where("text LIKE 'Of%'").select(token_counts.token_count(F.col("text"), vocabulary, chances).alias("n")).distinct().collect()
     assert [r.n for r in whole] == [6]
+
+
+def test_counts_do_not_depend_on_what_a_worker_remembers(monkeypatch):
+    vocabulary = bpe.read_vocabulary()
+    scores = token_counts._scores(vocabulary, np.log(1 / np.arange(2, 2 + len(bpe.encoder(vocabulary).words))).tobytes())
+    texts = [bpe.split(t) for t in ["the theatre of then", "", "x" * 300 + " the", "of the é1 zzzzzz", "x" * 300]]
+    alone = token_counts.counts_by_trie({p for t in texts for p in t}, scores)
+    expected, known = [sum(alone[p] for p in t) for t in texts], {}
+    monkeypatch.setattr(token_counts, "REMEMBERED", 5)
+    for size in (1, 2, 5):
+        assert [n for at in range(0, 5, size) for n in token_counts._totals(texts[at : at + size], known, scores)] == expected
+        assert max(map(len, known), default=0) <= bpe.LONGEST_REMEMBERED
