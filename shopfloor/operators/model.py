@@ -28,6 +28,8 @@ def derived_inputs() -> dict[str, F.Column]:
         "strain": F.col("tool_wear") * F.col("torque"),
     }
 LABEL = "machine_failure"
+#: Training rows of one task. The trees keep each in memory as some 350 bytes and read them all in every pass.
+ROWS_PER_TASK = 500_000
 
 
 def model_inputs(df: DataFrame) -> DataFrame:
@@ -67,9 +69,24 @@ def pipeline(max_iter: int = 10, max_depth: int = 5, step_size: float = 0.3, see
     return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
 
+def fit_trees(pipeline: Pipeline, training: DataFrame, count: int) -> PipelineModel:
+    """Fit ``pipeline``, whose last stage learns from ``features`` and ``label``, to ``training``, which has ``count`` rows at most.
+
+    The splits of a large table hold more rows the larger it is, so the finished inputs are dealt
+    out anew. Those of a table that is small enough for one task stay where they are.
+    """
+    *first, trees = pipeline.getStages()
+    prepared = Pipeline(stages=first).fit(training)
+    inputs = prepared.transform(training).select("features", "label")
+    if count > ROWS_PER_TASK:
+        inputs = inputs.repartition(max(-(-count // ROWS_PER_TASK), training.sparkSession.sparkContext.defaultParallelism))
+    return PipelineModel([*prepared.stages, trees.fit(inputs)])
+
+
 def train(features: DataFrame, **params) -> PipelineModel:
     """Fit the classifier on the training rows of ``features``."""
-    return pipeline(**params).fit(training_rows(features))
+    training = training_rows(features)
+    return fit_trees(pipeline(**params), training, training.count())
 
 
 def score(model: PipelineModel, events: DataFrame, keep: list[str]) -> DataFrame:

@@ -6,10 +6,11 @@ import datetime as dt
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from shopfloor.operators import forecast
+from shopfloor.operators import forecast, kpis, model
 from shopfloor.plans.layers import clean_events
 from shopfloor.plans.model import FORECAST_FROM, failure_forecast_model, failure_risk_model
 
@@ -45,3 +46,18 @@ def test_forecast_ranks_coming_failures_and_ignores_later_readings(spark, sf01,
     early = forecast.score(model, clean.where(F.col("event_timestamp") <= cut), FORECAST_FROM).drop("label")
     before = scored.where(F.col("event_timestamp") <= cut)
     assert early.count() > 1000 and early.exceptAll(before).count() == 0 and before.exceptAll(early).count() == 0
+
+
+def rows_of_tasks(monkeypatch, train) -> list[int]:
+    """Rows in each part of the table that ``train`` fits trees to, with 500 rows for a task."""
+    fitted = []
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 500, raising=False)
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, training: fitted.append(training))
+    train()
+    return [part["count"] for part in fitted[0].groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_no_task_trains_on_a_large_part_of_the_readings(spark, sf01, monkeypatch):
+    features = kpis.ml_feature_store(clean_events(spark, sf01)).coalesce(1)
+    parts = rows_of_tasks(monkeypatch, lambda: model.train(features))
+    assert sum(parts) == model.training_rows(features).count() > 10_000 and max(parts) <= 600
