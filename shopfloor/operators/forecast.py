@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.kpis import rows
-from shopfloor.operators.model import DERIVED, MEASUREMENTS, derived_inputs
+from shopfloor.operators.model import DERIVED, MEASUREMENTS, derived_inputs, fit_trees
 from shopfloor.operators.timeline import time_to_failure
 
 #: A failure counts as coming if it is at most this many hours ahead.
@@ -68,10 +68,12 @@ def train(clean: DataFrame, until: dt.datetime, max_iter: int = 10, max_depth: i
     For readings of the last day, failures may still have been to come: they are
     learned from only if one is known.
     """
-    inputs = forecast_inputs(clean.where(F.col("event_timestamp") < until))
+    known = clean.where(F.col("event_timestamp") < until)
+    inputs = forecast_inputs(known)
     settled = (F.col("label") == 1) | (F.col("event_timestamp") < until - dt.timedelta(hours=HORIZON))
     trees = GBTClassifier(maxIter=max_iter, maxDepth=max_depth, stepSize=0.3, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), trees]).fit(inputs.where(settled))
+    stages = Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), trees])
+    return fit_trees(stages, inputs.where(settled), known.count())
 
 
 def score(model: PipelineModel, clean: DataFrame, since: dt.datetime) -> DataFrame:

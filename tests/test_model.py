@@ -61,3 +61,9 @@ def test_no_task_trains_on_a_large_part_of_the_readings(spark, sf01, monkeypatch
     features = kpis.ml_feature_store(clean_events(spark, sf01)).coalesce(1)
     parts = rows_of_tasks(monkeypatch, lambda: model.train(features))
     assert sum(parts) == model.training_rows(features).count() > 10_000 and max(parts) <= 600
+
+
+def test_no_task_learns_the_forecast_from_a_large_part_of_the_readings(spark, sf01, monkeypatch):
+    clean = clean_events(spark, sf01).coalesce(1)
+    parts = rows_of_tasks(monkeypatch, lambda: forecast.train(clean, FORECAST_FROM))
+    assert sum(parts) > 10_000 and max(parts) <= 600
