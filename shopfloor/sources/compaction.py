@@ -32,6 +32,11 @@ def _place() -> Column:
     return F.struct(F.to_date("event_timestamp").alias("day"), F.col("machine_id"))
 
 
+def _order() -> list[Column]:
+    """Day, machine and time; events of one time, or of none that can be read, by their place in the topic."""
+    return [_place(), F.col("event_timestamp"), F.col("kafka_partition"), F.col("kafka_offset")]
+
+
 def _runs(spark: SparkSession, compacted: str) -> list[str]:
     names = [n for n in fs.list_names(spark, compacted, dirs=True) if n.startswith(RUN_PREFIX)]
     return [f"{compacted}/{n}" for n in names if fs.exists(spark, f"{compacted}/{n}/covers/_SUCCESS")]
@@ -52,7 +57,8 @@ def compact(spark: SparkSession, table: str, compacted: str, rows_per_file: int
     """Add a run with the clean events that ``table`` got since the last compaction; None if there are none.
 
     A machine that sends a large part of all rows has its day split by time over
-    as many files as it needs.
+    as many files as it needs, also if its clock stands still or can't be read. So a
+    task sorts about ``rows_per_file`` rows, however large the table is.
     """
     small = _uncovered(spark, table, _runs(spark, compacted))
     if not small:
@@ -61,8 +67,7 @@ def compact(spark: SparkSession, table: str, compacted: str, rows_per_file: int
     run = f"{compacted}/{RUN_PREFIX}{int(max(begun)[len(RUN_PREFIX):]) + 1 if begun else 0:08d}"
     events = spark.read.schema(SILVER).parquet(*small)
     files = max(1, -(-events.count() // rows_per_file))
-    order = [_place(), F.col("event_timestamp")]
-    events.repartitionByRange(files, *order).sortWithinPartitions(*order).write.parquet(f"{run}/events")
+    events.repartitionByRange(files, *_order()).sortWithinPartitions(*_order()).write.parquet(f"{run}/events")
     placed = read_table(spark, f"{run}/events", schema=SILVER).select(F.col("_metadata.file_path").alias("path"), _place().alias("place"))
     placed.groupBy("path").agg(F.min("place").alias("first"), F.max("place").alias("last")).write.parquet(f"{run}/index")
     spark.createDataFrame([(path,) for path in small], "path string").write.parquet(f"{run}/covers")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -56,3 +57,21 @@ def test_an_unfinished_run_does_not_count(spark, odd, scratch):
     assert same(read_compacted(spark, table, compacted), spark.read.parquet(table))
     assert compact(spark, table, compacted) not in (run, None)
     assert same(read_compacted(spark, table, compacted), spark.read.parquet(table))
+
+
+def test_a_machine_without_a_working_clock_is_split_over_files(spark, scratch):
+    """Events made up for the test: half have no readable time, the others all have the same."""
+    table, compacted = f"{scratch}/silver", f"{scratch}/compacted"
+    made = {
+        "machine_id": F.lit("M1"),
+        "event_timestamp": F.when(F.col("id") % 2 == 0, F.lit("2026-04-01 08:15:30").cast("timestamp")),
+        "kafka_partition": (F.col("id") % 3).cast("int"),
+        "kafka_offset": F.col("id"),
+    }
+    columns = [made.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in SILVER]
+    spark.range(8000).select(*columns).write.parquet(table)
+    run = compact(spark, table, compacted, rows_per_file=1000)
+    sizes = [row["count"] for row in spark.read.parquet(f"{run}/events").groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 2000
+    assert same(read_compacted(spark, table, compacted), spark.read.schema(SILVER).parquet(table))
+    assert machine_day(spark, table, compacted, "M1", dt.date(2026, 4, 1)).count() == 4000
